@@ -18,9 +18,9 @@ from agora.sources.tables import Sources
 class Layers:
     """Lazy silver, gold and metric tables built from the sources below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None, raw=None):
         self.spark = spark
-        self.raw = Sources(spark, root)
+        self.raw = raw if raw is not None else Sources(spark, root)
 
     # silver
     @cached_property
