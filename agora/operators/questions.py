@@ -106,6 +106,15 @@ def resolve_tool(own_tool, direction, context, volume) -> F.Column:
     )
 
 
+def resolve_tool_value(own_tool, direction, context, volume) -> str:
+    """``resolve_tool`` for one turn in Python, for stateful streaming routing."""
+    if own_tool:
+        return own_tool
+    if direction and context in FAMILIES:
+        return f"{context}_{direction}"
+    return "executive_kpis" if volume else "fallback"
+
+
 def route_questions(log: DataFrame) -> DataFrame:
     """(conv_id, turn, tool, order_id) for every turn of a (conv_id, turn, text) log.
 

@@ -57,3 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code_to_workers() -> None:
+    """Send this package's Python functions to workers by value.
+
+    Pandas functions defined here (stateful routing, file hashing) then run on
+    executors that do not have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["agora"])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from agora.session import ship_code_to_workers
 from agora.sources.tables import SOURCE_TABLES
 
 # Header columns of each raw export, in file order.
@@ -50,6 +51,8 @@ SOURCE_COLUMNS = {
 # multiLine, which keeps each file in one task; the others stay splittable.
 FREE_TEXT_TABLES = frozenset({"order_reviews"})
 
+ship_code_to_workers()
+
 CHUNK_BYTES = 8 << 20
 
 
