@@ -84,6 +84,36 @@ def delivery_outcomes(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", *[c.alias(n) for n, c in delivery_measures().items()])
 
 
+def order_view(orders: DataFrame, customers: DataFrame | None = None,
+               items: DataFrame | None = None, payments: DataFrame | None = None,
+               reviews: DataFrame | None = None) -> DataFrame:
+    """One row per order with the measures of the child tables given, and delivery measures.
+
+    Queries that need only some measures join only those children: Catalyst
+    prunes unused columns but cannot drop an outer join, so a narrower view
+    saves whole shuffles of the unused tables.
+    """
+    joined = orders
+    if customers is not None:
+        people = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
+        joined = joined.join(people, "customer_id", "left")
+    for child, rollup in ((items, order_item_rollup), (payments, order_payment_rollup),
+                          (reviews, order_review_rollup)):
+        if child is not None:
+            joined = joined.join(rollup(child), "order_id", "left")
+    zero = {
+        "item_count": "long", "product_count": "long", "seller_count": "long",
+        "item_gmv": "double", "freight_value": "double", "payment_value": "double",
+        "payment_count": "long", "max_installments": "int",
+    }
+    present = set(joined.columns)
+    derived = {c: F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t).alias(c)
+               for c, t in zero.items() if c in present}
+    derived.update({n: c.alias(n) for n, c in delivery_measures().items()})
+    names = [c for c in FACT_ORDER_COLUMNS if c in present or c in derived]
+    return joined.select(*[derived.get(name, F.col(name)) for name in names])
+
+
 def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
                 payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per order with customer, item, payment, review and delivery measures.
@@ -92,21 +122,7 @@ def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
     then the three per-order rollups (on ``order_id``). Item and payment
     measures default to 0 for orders without such rows; the review stays NULL.
     """
-    people = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-    base = orders.join(people, "customer_id", "left")
-    joined = (
-        base.join(order_item_rollup(items), "order_id", "left")
-        .join(order_payment_rollup(payments), "order_id", "left")
-        .join(order_review_rollup(reviews), "order_id", "left")
-    )
-    zero = {
-        "item_count": "long", "product_count": "long", "seller_count": "long",
-        "item_gmv": "double", "freight_value": "double", "payment_value": "double",
-        "payment_count": "long", "max_installments": "int",
-    }
-    measures = {c: F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t).alias(c) for c, t in zero.items()}
-    derived = {**measures, **{n: c.alias(n) for n, c in delivery_measures().items()}}
-    return joined.select(*[derived.get(name, F.col(name)) for name in FACT_ORDER_COLUMNS])
+    return order_view(orders, customers, items, payments, reviews)
 
 
 def fact_order_items(items: DataFrame, products: DataFrame) -> DataFrame:

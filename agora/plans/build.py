@@ -87,6 +87,7 @@ def warehouse_build(spark: SparkSession, landing_root: str, warehouse_root: str)
         written[(layer, table)] = path
         # Later layers read the materialised table back.
         layers.__dict__[attribute] = spark.read.parquet(path)
+        layers.materialized.add(attribute)
     counts = [(layer, table, spark.read.parquet(path).count()) for (layer, table), path in written.items()]
     # Switch readers to the complete build only now.
     for (layer, table), path in written.items():

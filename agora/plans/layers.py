@@ -21,6 +21,7 @@ class Layers:
     def __init__(self, spark: SparkSession, root: str | None = None, raw=None):
         self.spark = spark
         self.raw = raw if raw is not None else Sources(spark, root)
+        self.materialized: set[str] = set()
 
     # silver
     @cached_property
@@ -69,6 +70,18 @@ class Layers:
         return facts.fact_orders(self.orders, self.customers, self.order_items, self.payments,
                                  self.reviews)
 
+    def orders_with(self, *children: str) -> DataFrame:
+        """Order view joined only to the named children: customers, items, payments, reviews.
+
+        Once the full order fact has been written and read back, it is used
+        instead: a scan of the fact is cheaper than repeating the joins.
+        """
+        if "fact_orders" in self.materialized:
+            return self.fact_orders
+        tables = {"customers": self.customers, "items": self.order_items,
+                  "payments": self.payments, "reviews": self.reviews}
+        return facts.order_view(self.orders, **{c: tables[c] for c in children})
+
     @cached_property
     def fact_order_items(self) -> DataFrame:
         return facts.fact_order_items(self.order_items, self.products)
@@ -96,7 +109,7 @@ class Layers:
 
     @cached_property
     def state_performance(self) -> DataFrame:
-        return metrics.state_performance(self.fact_orders)
+        return metrics.state_performance(self.orders_with("customers", "items", "reviews"))
 
 
 # Published tables of the warehouse: (layer, table name, Layers attribute).

@@ -16,6 +16,11 @@ from agora.session import checkpoint_root
 _OUTCOME = ("order_status", "order_purchase_ts", "order_estimated_delivery_ts", "is_delayed")
 
 
+def _feature_orders(layers: Layers) -> DataFrame:
+    # Reviews carry no feature: the order view skips that join.
+    return layers.orders_with("customers", "items", "payments")
+
+
 def item_features(spark: SparkSession, root: str) -> DataFrame:
     """Per-order item features."""
     layers = Layers(spark, root)
@@ -25,14 +30,14 @@ def item_features(spark: SparkSession, root: str) -> DataFrame:
 def order_features(spark: SparkSession, root: str) -> DataFrame:
     """The 21 features for every order."""
     layers = Layers(spark, root)
-    return feats.order_features(layers.fact_orders, item_features(spark, root))
+    return feats.order_features(_feature_orders(layers), item_features(spark, root))
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
     """Labelled rows: delivered orders with a known outcome."""
     layers = Layers(spark, root)
     return feats.training_set(
-        feats.order_features(layers.fact_orders, item_features(spark, root), keep=_OUTCOME))
+        feats.order_features(_feature_orders(layers), item_features(spark, root), keep=_OUTCOME))
 
 
 def split_rows(spark: SparkSession, root: str) -> DataFrame:

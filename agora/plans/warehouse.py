@@ -256,7 +256,8 @@ def deal_seller_sales(spark: SparkSession, root: str) -> DataFrame:
 def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per seller: items, GMV, orders, delay rate and review."""
     layers = Layers(spark, root)
-    return sellers.seller_delivery_performance(layers.order_items, layers.sellers, layers.fact_orders)
+    return sellers.seller_delivery_performance(layers.order_items, layers.sellers,
+                                               layers.orders_with("reviews"))
 
 
 def monthly_category_gmv(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +268,7 @@ def monthly_category_gmv(spark: SparkSession, root: str) -> DataFrame:
 
 def kpis_by_state_month(spark: SparkSession, root: str) -> DataFrame:
     """Orders, GMV and delay rate by state and month with subtotals."""
-    return metrics.kpis_by_state_month(Layers(spark, root).fact_orders)
+    return metrics.kpis_by_state_month(Layers(spark, root).orders_with("customers", "items"))
 
 
 def customer_seller_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -279,12 +280,12 @@ def customer_seller_distance(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_unique_customers(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct customers per state and month."""
-    return metrics.approx_unique_customers(Layers(spark, root).fact_orders)
+    return metrics.approx_unique_customers(Layers(spark, root).orders_with("customers"))
 
 
 def approx_delivery_day_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per state."""
-    return metrics.approx_delivery_day_quantiles(Layers(spark, root).fact_orders)
+    return metrics.approx_delivery_day_quantiles(Layers(spark, root).orders_with("customers"))
 
 
 def cast_failure_report(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
