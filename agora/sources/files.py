@@ -123,10 +123,31 @@ def file_checksums(spark: SparkSession, root: str, pattern: str = "*.csv") -> Da
     return files.join(hashed, "path").select("source_file", "size_bytes", "sha256")
 
 
+def line_separator(spark: SparkSession, path: str, limit: int = 1 << 16) -> str:
+    """The record separator of a CSV file, read from the end of its header line.
+
+    Spark normalises line breaks inside quoted fields to the separator it
+    guesses; naming the file's own separator keeps quoted text byte for byte.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        previous = -1
+        for _ in range(limit):
+            byte = stream.read()
+            if byte in (-1, 10):
+                return "\r\n" if byte == 10 and previous == 13 else "\n"
+            previous = byte
+        return "\n"
+    finally:
+        stream.close()
+
+
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one raw export with its all-text schema; quoted multi-line text stays whole."""
     reader = (spark.read.schema(text_schema(table)).option("header", "true").option("escape", '"')
-              .option("mode", "FAILFAST"))
+              .option("mode", "FAILFAST").option("lineSep", line_separator(spark, path)))
     if table in FREE_TEXT_TABLES:
         reader = reader.option("multiLine", "true")
     return reader.csv(path)
