@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the delay-model data queries.
+"""DuckDB SQL for the delay-model data queries.
 
 Built on the warehouse prelude; the raw source tables are registered as views
 under their names. The test suite compares each query with its Spark job.

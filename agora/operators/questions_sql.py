@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for question routing over the ``question_turns`` table."""
+"""DuckDB SQL for question routing over the ``question_turns`` table."""
 
 from __future__ import annotations
 

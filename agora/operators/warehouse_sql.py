@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse queries.
+"""DuckDB SQL for the warehouse queries.
 
 Each constant computes one published result from the raw source tables,
 registered as views under their table names. The SQL states each result

@@ -1,4 +1,4 @@
-"""Delay-model data jobs equal their reference SQL, on regular and on odd data."""
+"""Delay-model data jobs equal their DuckDB SQL, on regular and on odd data."""
 
 from __future__ import annotations
 
@@ -20,15 +20,15 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,job,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, reference):
+@pytest.mark.parametrize("name,job,expected_sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_duckdb_sql(spark, sf001, name, job, expected_sql):
     from tests.compare import assert_same
 
-    assert_same(job(spark, sf001), reference, sf001)
+    assert_same(job(spark, sf001), expected_sql, sf001)
 
 
-@pytest.mark.parametrize("name,job,reference", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, job, reference):
+@pytest.mark.parametrize("name,job,expected_sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, name, job, expected_sql):
     from tests.compare import assert_same
 
-    assert_same(job(spark, odd), reference, odd)
+    assert_same(job(spark, odd), expected_sql, odd)

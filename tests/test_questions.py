@@ -1,4 +1,4 @@
-"""Question routing: reference SQL on the log, the hand-written dialogues, and answers."""
+"""Question routing: DuckDB SQL on the log, the hand-written dialogues, and answers."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from agora.plans import questions
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_route_matches_reference_sql(spark, request, which):
+def test_route_matches_duckdb_sql(spark, request, which):
     from tests.compare import assert_same
 
     root = request.getfixturevalue(which)

@@ -1,4 +1,4 @@
-"""Each warehouse query equals its reference SQL, on regular and on odd data."""
+"""Each warehouse query equals its DuckDB SQL, on regular and on odd data."""
 
 from __future__ import annotations
 
@@ -57,15 +57,15 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,job,reference,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, job, reference, ordered):
+@pytest.mark.parametrize("name,job,expected_sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_matches_duckdb_sql(spark, sf001, name, job, expected_sql, ordered):
     from tests.compare import assert_same
 
-    assert_same(job(spark, sf001), reference, sf001, ordered)
+    assert_same(job(spark, sf001), expected_sql, sf001, ordered)
 
 
-@pytest.mark.parametrize("name,job,reference,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, job, reference, ordered):
+@pytest.mark.parametrize("name,job,expected_sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, name, job, expected_sql, ordered):
     from tests.compare import assert_same
 
-    assert_same(job(spark, odd), reference, odd, ordered)
+    assert_same(job(spark, odd), expected_sql, odd, ordered)
