@@ -3,12 +3,13 @@
 Each micro-batch of the five order sources (headers, customers, items,
 payments, reviews) is handled in ``foreachBatch``:
 
-1. *Land*: the batch's raw rows are appended to per-source landing tables,
-   tagged with an order bucket (``pmod(xxhash64(order_id), buckets)``) and
-   sorted by it, so Parquet row-group statistics skip other buckets on read.
-   They are written under the batch id, so a replayed batch overwrites its
-   own rows instead of doubling them. Children that arrive before their order
-   simply wait in the landing tables.
+1. *Land*: the batch's raw rows are appended, in one write, to a landing
+   table partitioned by source (its columns are the union of the sources'
+   columns), tagged with an order bucket (``pmod(xxhash64(order_id),
+   buckets)``) and sorted by it, so Parquet row-group statistics skip other
+   buckets on read. They are written under the batch id, so a replayed batch
+   overwrites its own rows instead of doubling them. Children that arrive
+   before their order simply wait in the landing table.
 2. *Recompute*: the buckets touched by the batch are rebuilt from all landed
    rows of those buckets with the same cleaning and fact operators as the
    batch warehouse, and replace only those bucket partitions of the fact
@@ -28,7 +29,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from agora.operators import cleaning, facts, metrics
 
@@ -37,8 +38,12 @@ ORDER_SOURCES = ("order_headers", "order_items", "order_payments", "order_review
 SOURCES = ORDER_SOURCES + ("customers",)
 
 
+def bucket_of_column(col, buckets: int):
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
 def bucket_of(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    return bucket_of_column(F.col(col), buckets)
 
 
 class OrderFactStream:
@@ -58,6 +63,14 @@ class OrderFactStream:
               available_now: bool = True) -> StreamingQuery:
         """Start one query over the union of the five streams."""
         self.schemas = {name: streams[name].schema for name in SOURCES}
+        fields: dict = {}
+        for name in SOURCES:
+            for f in self.schemas[name].fields:
+                if f.name in fields and fields[f.name].dataType != f.dataType:
+                    raise ValueError(f"column {f.name} has two types across the sources")
+                fields.setdefault(f.name, f)
+        # All sources share one landing table: the union of their columns.
+        self.landing_schema = StructType(list(fields.values()))
         envelopes = [
             streams[name].select(F.lit(name).alias("source"),
                                  F.to_json(F.struct(*streams[name].columns)).alias("payload"))
@@ -71,54 +84,50 @@ class OrderFactStream:
 
     # -- one micro-batch -----------------------------------------------------
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        key = F.when(F.col("source") == "customers", F.col("customer_id")).otherwise(F.col("order_id"))
+        rows = (batch.select("source", F.from_json("payload", self.landing_schema).alias("r"))
+                .select("source", "r.*").withColumn("bucket", bucket_of_column(key, self.buckets))
+                .persist())
         try:
-            touched = self._land(batch, batch_id)
+            touched = self._land(rows, batch_id)
             if touched:
                 months = self._rebuild(touched)
                 if self.monthly_path and months:
                     self._refresh_months(months)
         finally:
-            batch.unpersist()
-
-    def _rows(self, batch: DataFrame, name: str) -> DataFrame:
-        return batch.where(F.col("source") == name).select(
-            F.from_json("payload", self.schemas[name]).alias("r")).select("r.*")
+            rows.unpersist()
 
     def _landed(self, name: str) -> DataFrame:
-        schema = StructType(list(self.schemas[name].fields)).add("bucket", IntegerType()).add("batch", LongType())
-        path = f"{self.landed}/{name}"
+        """All landed rows of one source, with their bucket."""
+        schema = (StructType(list(self.landing_schema.fields)).add("bucket", IntegerType())
+                  .add("batch", LongType()).add("source", StringType()))
         try:
-            return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+            landed = self.spark.read.schema(schema).option("basePath", self.landed).parquet(self.landed)
         except Exception:
-            return self.spark.createDataFrame([], schema)
-
-    def _land(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Write the batch's rows under its id; return the order buckets it touches."""
-        keys = []
-        for name in SOURCES:
-            rows = self._rows(batch, name)
-            key = "customer_id" if name == "customers" else "order_id"
-            (rows.withColumn("bucket", bucket_of(key, self.buckets)).sortWithinPartitions("bucket")
-             .write.mode("overwrite").parquet(f"{self.landed}/{name}/batch={batch_id}"))
-            if name in ORDER_SOURCES:
-                keys.append(rows.select(bucket_of("order_id", self.buckets).alias("bucket")))
+            landed = self.spark.createDataFrame([], schema)
+        return landed.where(F.col("source") == name).select(*self.schemas[name].names, "bucket")
+
+    def _land(self, rows: DataFrame, batch_id: int) -> list[int]:
+        """Write the batch's rows under its id (one write for all sources); return touched buckets."""
+        (rows.sortWithinPartitions("source", "bucket").write.mode("overwrite")
+         .partitionBy("source").parquet(f"{self.landed}/batch={batch_id}"))
+        order_buckets = rows.where(F.col("source") != "customers").select("bucket")
         # Orders whose customer row arrived in this batch.
-        new_customers = self._rows(batch, "customers").select("customer_id")
-        keys.append(self._landed("order_headers").join(new_customers, "customer_id", "left_semi")
-                    .select(bucket_of("order_id", self.buckets).alias("bucket")))
+        new_customers = rows.where(F.col("source") == "customers").select("customer_id")
+        customer_buckets = self._landed("order_headers").join(new_customers, "customer_id", "left_semi") \
+            .select(bucket_of("order_id", self.buckets).alias("bucket"))
         # At most ``buckets`` distinct values.
-        return sorted(r["bucket"] for r in reduce(DataFrame.unionByName, keys).distinct().collect())
+        return sorted(r["bucket"] for r in order_buckets.unionByName(customer_buckets).distinct().collect())
 
     def _rebuild(self, buckets: list[int]) -> list:
         """Recompute the fact rows of the touched buckets; return their purchase months."""
         def landed(name):
-            return self._landed(name).where(F.col("bucket").isin(buckets)).drop("batch", "bucket")
+            return self._landed(name).where(F.col("bucket").isin(buckets)).drop("bucket")
 
         orders = cleaning.clean_orders(landed("order_headers"))
         needed = orders.select("customer_id").distinct()
         customers = cleaning.clean_customers(
-            self._landed("customers").drop("batch", "bucket").join(needed, "customer_id", "left_semi"))
+            self._landed("customers").drop("bucket").join(needed, "customer_id", "left_semi"))
         fact = facts.fact_orders(orders, customers, cleaning.clean_order_items(landed("order_items")),
                                  cleaning.clean_payments(landed("order_payments")),
                                  cleaning.clean_reviews(landed("order_reviews")))
