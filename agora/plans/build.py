@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.plans.layers import PUBLISHED_TABLES, Layers
+from agora.plans.publish import register
 from agora.sources import files
 from agora.sources.tables import SOURCE_TABLES
 
@@ -28,9 +30,7 @@ MANIFEST_SCHEMA = ("source_file string, table_name string, row_count long, size_
 
 
 def _register(spark: SparkSession, layer: str, table: str, path: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-    spark.catalog.createTable(f"{layer}.{table}", path=path, source="parquet")
+    register(spark, layer, table, path)
 
 
 def bronze_ingest(spark: SparkSession, landing_root: str, bronze_root: str) -> DataFrame:
@@ -44,13 +44,12 @@ def bronze_ingest(spark: SparkSession, landing_root: str, bronze_root: str) -> D
         target = f"{bronze_root.rstrip('/')}/{table}"
         files.read_export(spark, path, table).write.mode("overwrite").parquet(target)
         _register(spark, "bronze", table, target)
-    counts = [(files.file_name(t), t, spark.read.parquet(f"{bronze_root.rstrip('/')}/{t}").count())
-              for t in located]
+    counts = row_counts(spark, {(files.file_name(t), t): f"{bronze_root.rstrip('/')}/{t}" for t in located},
+                        ("source_file", "table_name"))
     sums = files.file_checksums(spark, landing_root).where(
         F.col("source_file").isin([files.file_name(t) for t in located]))
     ingested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    manifest = spark.createDataFrame(counts, "source_file string, table_name string, row_count long") \
-        .join(sums, "source_file", "left").select(
+    manifest = counts.join(sums, "source_file", "left").select(
             "source_file", "table_name", "row_count", "size_bytes", "sha256",
             F.lit(ingested_at).cast("timestamp").alias("ingested_at"))
     target = f"{bronze_root.rstrip('/')}/_manifest"
@@ -59,6 +58,14 @@ def bronze_ingest(spark: SparkSession, landing_root: str, bronze_root: str) -> D
     return spark.read.parquet(target)
 
 
+def row_counts(spark: SparkSession, tables: dict, key_names: tuple[str, str]) -> DataFrame:
+    """(key..., row_count) of written Parquet tables, counted in a single Spark job."""
+    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(a).alias(key_names[0]), F.lit(b).alias(key_names[1]), "row_count")
+        for (a, b), path in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 class _BronzeSources:
     """Source access over the landed bronze tables (all text)."""
 
@@ -88,10 +95,10 @@ def warehouse_build(spark: SparkSession, landing_root: str, warehouse_root: str)
         # Later layers read the materialised table back.
         layers.__dict__[attribute] = spark.read.parquet(path)
         layers.materialized.add(attribute)
-    counts = [(layer, table, spark.read.parquet(path).count()) for (layer, table), path in written.items()]
+    counts = row_counts(spark, written, ("layer", "table_name")).collect()
     # Switch readers to the complete build only now.
     for (layer, table), path in written.items():
         _register(spark, layer, table, path)
     spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("overwrite").text(
         f"{warehouse_root.rstrip('/')}/CURRENT")
-    return spark.createDataFrame(counts, "layer string, table_name string, row_count long")
+    return spark.createDataFrame([tuple(r) for r in counts], "layer string, table_name string, row_count long")

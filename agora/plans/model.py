@@ -111,12 +111,19 @@ def delay_model_training(spark: SparkSession, root: str, bundle_path: str | None
     return runs.where(F.col("run_id") == run_id).drop("run_id", "run_name", "split_name")
 
 
-def delay_batch_scoring(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
-    """Score every order with the saved bundle (trained first if none exists yet)."""
+def delay_batch_scoring(spark: SparkSession, root: str, bundle_path: str | None = None,
+                        scores_path: str | None = None) -> DataFrame:
+    """Score every order with the saved bundle (trained first if none exists yet).
+
+    The scores are written as a table (``<bundle>/scores`` unless given) and
+    read back.
+    """
     path = bundle_path or default_bundle_path(spark, root)
     try:
         bundle = training.Bundle.load(spark, path)
     except Exception:
         delay_model_training(spark, root, path)
         bundle = training.Bundle.load(spark, path)
-    return training.score(order_features(spark, root), bundle)
+    target = scores_path or f"{path}/scores"
+    training.score(order_features(spark, root), bundle).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

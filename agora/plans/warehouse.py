@@ -10,61 +10,63 @@ from pyspark.sql import functions as F
 
 from agora.operators import cleaning, facts, metrics, quality, reports, sellers
 from agora.plans.layers import Layers
+from agora.plans.publish import publish
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
     """Typed, trimmed customers."""
-    return Layers(spark, root).customers
+    return publish(Layers(spark, root).customers, "silver", "clean_customers")
 
 
 def clean_orders(spark: SparkSession, root: str) -> DataFrame:
     """Typed orders with normalised status and lenient times."""
-    return Layers(spark, root).orders
+    return publish(Layers(spark, root).orders, "silver", "clean_orders")
 
 
 def clean_order_items(spark: SparkSession, root: str) -> DataFrame:
     """Typed item lines."""
-    return Layers(spark, root).order_items
+    return publish(Layers(spark, root).order_items, "silver", "clean_order_items")
 
 
 def clean_payments(spark: SparkSession, root: str) -> DataFrame:
     """Typed payments."""
-    return Layers(spark, root).payments
+    return publish(Layers(spark, root).payments, "silver", "clean_payments")
 
 
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Typed reviews."""
-    return Layers(spark, root).reviews
+    return publish(Layers(spark, root).reviews, "silver", "clean_reviews")
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
-    """Typed products with English categories (also the product dimension)."""
-    return Layers(spark, root).products
+    """Typed products with English categories, also published as the product dimension."""
+    products = publish(Layers(spark, root).products, "silver", "clean_products")
+    return publish(products, "gold", "dim_products")
 
 
 def clean_sellers(spark: SparkSession, root: str) -> DataFrame:
     """Typed, trimmed sellers."""
-    return Layers(spark, root).sellers
+    return publish(Layers(spark, root).sellers, "silver", "clean_sellers")
 
 
 def geolocation_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Mean coordinates per zip prefix, city and state."""
-    return Layers(spark, root).geolocation_zip
+    return publish(Layers(spark, root).geolocation_zip, "silver", "geolocation_centroids")
 
 
 def clean_leads(spark: SparkSession, root: str) -> DataFrame:
     """Typed marketing leads."""
-    return Layers(spark, root).leads
+    return publish(Layers(spark, root).leads, "silver", "clean_leads")
 
 
 def clean_deals(spark: SparkSession, root: str) -> DataFrame:
     """Typed closed deals."""
-    return Layers(spark, root).deals
+    return publish(Layers(spark, root).deals, "silver", "clean_deals")
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customer person, city and state."""
-    return Layers(spark, root).dim_customers
+    return publish(Layers(spark, root).dim_customers, "gold", "dim_customers")
 
 
 def order_item_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -89,32 +91,32 @@ def delivery_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
     """The order fact."""
-    return Layers(spark, root).fact_orders
+    return publish(Layers(spark, root).fact_orders, "gold", "fact_orders")
 
 
 def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
     """The item fact."""
-    return Layers(spark, root).fact_order_items
+    return publish(Layers(spark, root).fact_order_items, "gold", "fact_order_items")
 
 
 def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
     """One-row marketplace KPIs."""
-    return Layers(spark, root).executive_kpis
+    return publish(Layers(spark, root).executive_kpis, "metrics", "executive_kpis")
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales metrics."""
-    return Layers(spark, root).monthly_sales
+    return publish(Layers(spark, root).monthly_sales, "metrics", "monthly_sales")
 
 
 def category_performance(spark: SparkSession, root: str) -> DataFrame:
     """Item sales per English category."""
-    return Layers(spark, root).category_performance
+    return publish(Layers(spark, root).category_performance, "metrics", "category_performance")
 
 
 def state_performance(spark: SparkSession, root: str) -> DataFrame:
     """Sales, review and delay rate per customer state."""
-    return Layers(spark, root).state_performance
+    return publish(Layers(spark, root).state_performance, "metrics", "state_performance")
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ def spark():
     session = build_session(
         "agora-tests", master="local[4]",
         conf={"spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": checkpoints,
+              "spark.sql.warehouse.dir": f"{checkpoints}/warehouse",
               "spark.default.parallelism": "4"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
