@@ -9,7 +9,7 @@ the (small) partial results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions import delay_pct, money_sum, r2, safe_ratio
@@ -154,3 +154,39 @@ def approx_delivery_day_quantiles(fact: DataFrame, accuracy: int = 10000) -> Dat
         F.count(F.lit(1)).alias("orders"), q.alias("_q")
     ).select("state", "orders", F.col("_q")[0].cast("long").alias("p50_days"),
              F.col("_q")[1].cast("long").alias("p90_days"))
+
+
+def payment_type_mix(payments: DataFrame) -> DataFrame:
+    """Per cleaned payment type: payments, orders, value, share of all value, mean instalments.
+
+    The grand total is one extra row of the same aggregation (a ``rollup``),
+    spread back with a window over the small per-type result.
+    """
+    value = money_sum("payment_value")
+    per_type = payments.rollup("payment_type").agg(
+        F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("payments"),
+        F.countDistinct("order_id").alias("orders"), value.alias("_value"),
+        r2(F.avg("payment_installments")).alias("avg_installments"))
+    # One row per payment type plus the total: a window over a vocabulary-sized table.
+    everything = Window.partitionBy(F.lit(1))
+    total = F.max(F.when(F.col("_gid") == 1, F.col("_value"))).over(everything)
+    return per_type.withColumn("_total", total).where(F.col("_gid") == 0).select(
+        "payment_type", "payments", "orders", r2(F.col("_value")).alias("payment_value"),
+        r2(safe_ratio(F.lit(100.0) * F.col("_value"), F.col("_total"))).alias("value_share_pct"),
+        "avg_installments")
+
+
+def review_score_by_delay(orders: DataFrame) -> DataFrame:
+    """Review scores of late, on-time and not-yet-known deliveries.
+
+    ``orders`` needs ``is_delayed`` and ``review_score`` (an order view with
+    reviews). low_score_pct is the share of reviewed orders whose mean score
+    is at most 2.
+    """
+    outcome = (F.when(F.col("is_delayed"), "late").when(~F.col("is_delayed"), "on time")
+               .otherwise("no outcome"))
+    reviewed = F.count("review_score")
+    return orders.groupBy(outcome.alias("delivery_outcome")).agg(
+        F.count(F.lit(1)).alias("orders"), reviewed.alias("reviewed_orders"),
+        r2(F.avg("review_score")).alias("avg_review_score"),
+        r2(safe_ratio(F.lit(100.0) * F.count_if(F.col("review_score") <= 2), reviewed)).alias("low_score_pct"))

@@ -362,3 +362,14 @@ CAST_FAILURE_REPORT = PRELUDE + f"""
          FROM closed_deals)
 SELECT table_name, column_name, count(*) FILTER (WHERE raw IS NOT NULL AND cleaned IS NULL) AS failed_values
 FROM checked GROUP BY 1, 2"""
+PAYMENT_TYPE_MIX = PRELUDE + f"""
+SELECT payment_type, count(*) AS payments, count(DISTINCT order_id) AS orders,
+       {_r2(_money('payment_value'))} AS payment_value,
+       {_r2(f"100.0 * {_money('payment_value')} / (SELECT {_money('payment_value')} FROM s_payments)")} AS value_share_pct,
+       {_r2('avg(payment_installments)')} AS avg_installments
+FROM s_payments GROUP BY payment_type"""
+REVIEW_SCORE_BY_DELAY = PRELUDE + f"""
+SELECT CASE WHEN is_delayed THEN 'late' WHEN NOT is_delayed THEN 'on time' ELSE 'no outcome' END AS delivery_outcome,
+       count(*) AS orders, count(review_score) AS reviewed_orders, {_r2('avg(review_score)')} AS avg_review_score,
+       {_r2("CASE WHEN count(review_score) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE review_score <= 2) / count(review_score) END")} AS low_score_pct
+FROM g_fact_orders GROUP BY 1"""

@@ -305,3 +305,13 @@ def cast_failure_report(spark: SparkSession, root: str, quarantine_path: str | N
     path = quarantine_path or scratch_path(spark, "quarantine")
     failures.write.mode("overwrite").parquet(path)
     return cleaning.cast_failure_report(spark.read.parquet(path))
+
+
+def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, orders, value share and instalments per payment type."""
+    return metrics.payment_type_mix(Layers(spark, root).payments)
+
+
+def review_score_by_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Review scores of late versus on-time orders."""
+    return metrics.review_score_by_delay(Layers(spark, root).orders_with("reviews"))

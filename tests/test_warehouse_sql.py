@@ -54,6 +54,8 @@ CASES = [
     ("kpis_by_state_month", w.kpis_by_state_month, sql.KPIS_BY_STATE_MONTH, False),
     ("customer_seller_distance", w.customer_seller_distance, sql.CUSTOMER_SELLER_DISTANCE, False),
     ("cast_failure_report", w.cast_failure_report, sql.CAST_FAILURE_REPORT, False),
+    ("payment_type_mix", w.payment_type_mix, sql.PAYMENT_TYPE_MIX, False),
+    ("review_score_by_delay", w.review_score_by_delay, sql.REVIEW_SCORE_BY_DELAY, False),
 ]
 
 
