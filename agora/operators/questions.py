@@ -126,12 +126,10 @@ def route_questions(log: DataFrame) -> DataFrame:
         "conv_id", "turn", "tool", "order_id")
 
 
-def resolve_context(turns: DataFrame, carry_in: DataFrame | None = None) -> DataFrame:
+def resolve_context(turns: DataFrame) -> DataFrame:
     """Add ``tool`` (and blank ``order_id`` for other tools) from the conversation context.
 
     ``turns`` comes from ``classify_turns`` with a ``_chunk`` column.
-    ``carry_in`` optionally gives (conv_id, context) entering the first
-    chunk, as kept by a streaming job between batches.
     """
     marked = F.when(F.col("marker").isNotNull(), F.col("turn"))
     chunks = turns.groupBy("conv_id", "_chunk").agg(F.max_by("marker", marked).alias("_last"))
@@ -143,9 +141,6 @@ def resolve_context(turns: DataFrame, carry_in: DataFrame | None = None) -> Data
     scanned = turns.withColumn("_inner", F.last("marker", ignorenulls=True).over(inner)) \
         .join(chunks, ["conv_id", "_chunk"], "left")
     context = F.coalesce(F.col("_inner"), F.col("_carry"))
-    if carry_in is not None:
-        scanned = scanned.join(carry_in.withColumnRenamed("context", "_entering"), "conv_id", "left")
-        context = F.coalesce(context, F.col("_entering"))
     tool = resolve_tool(F.col("own_tool"), F.col("direction"), context, F.col("volume"))
     return scanned.withColumn("tool", tool).withColumn(
         "order_id", F.when(F.col("tool") == "order_lookup", F.col("order_id")))

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from agora.plans.layers import PUBLISHED_TABLES, Layers
 from agora.plans.publish import register
 from agora.sources import files
-from agora.sources.tables import SOURCE_TABLES
 
 MANIFEST_SCHEMA = ("source_file string, table_name string, row_count long, size_bytes long, "
                    "sha256 string, ingested_at timestamp")

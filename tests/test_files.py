@@ -82,3 +82,21 @@ def test_csv_reads_every_value_as_text(spark, tmp_path):
     assert rows["r2"].review_comment_title is None and rows["r1"].review_score == "5"
     customers = files.read_export(spark, files.locate_exports(spark, str(tmp_path))["customers"], "customers")
     assert customers.first().customer_zip_code_prefix == "01234"
+
+
+def test_bronze_manifest_matches_the_files(spark, tmp_path):
+    from agora.plans.build import bronze_ingest
+
+    landing = tmp_path / "landing"
+    _write_exports(landing)
+    manifest = {r.table_name: r for r in bronze_ingest(spark, str(landing), str(tmp_path / "bronze")).collect()}
+    assert set(manifest) == set(SOURCE_TABLES)
+    assert len({r.ingested_at for r in manifest.values()}) == 1
+    for path in landing.rglob("*.csv"):
+        row = manifest[path.stem]
+        data = path.read_bytes()
+        assert (row.source_file, row.size_bytes, row.sha256) == (path.name, len(data), hashlib.sha256(data).hexdigest())
+    assert manifest["order_reviews"].row_count == 3 and manifest["customers"].row_count == 1
+    landed = spark.table("bronze.order_reviews")
+    assert all(f.dataType.simpleString() == "string" for f in landed.schema.fields)
+    assert {r.review_comment_message for r in landed.collect()} == {row[4] or None for row in REVIEWS}

@@ -108,3 +108,14 @@ def test_training_and_reloaded_bundle_score_identically(spark, tiny, tmp_path):
     again = {r.order_id: r.delay_probability for r in model.delay_batch_scoring(spark, tiny, path).collect()}
     assert first == again and all(0.0 <= p <= 1.0 for p in first.values())
     assert len(first) == spark.read.parquet(f"{tiny}/order_headers.parquet").count()
+
+
+def test_model_beats_chance_on_held_out_orders(spark, sf001, tmp_path):
+    from agora.plans import model
+
+    # A shortened boosting run keeps the test quick; the held-out split is the job's own.
+    metrics = model.delay_model_training(spark, sf001, bundle_path=str(tmp_path / "m"),
+                                         params={"maxIter": 15}).first()
+    assert metrics.roc_auc > 0.5 and metrics.test_rows > 0
+    assert metrics.train_rows + metrics.validation_rows + metrics.test_rows == \
+        model.training_set(spark, sf001).count()
