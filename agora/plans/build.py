@@ -5,10 +5,12 @@ records a manifest. ``warehouse_build`` then cleans, models and aggregates
 them into the silver, gold and metrics layers.
 
 A build writes every table into a new folder named after the build, and
-only when all tables are written does it switch the catalog (and the
-``CURRENT`` marker) to that folder. A failed or stopped build therefore
-never leaves a mix of old and new tables: readers keep seeing the previous
-complete build.
+only when all tables are written and counted does it switch the catalog
+(and then the ``CURRENT`` marker) to that folder. A build that fails or is
+stopped while computing leaves the previous complete build in place. The
+catalog switch itself is a short loop of table re-registrations; should the
+catalog fail in the middle of it, ``CURRENT`` still names the previous
+build and a rerun re-registers every table.
 """
 
 from __future__ import annotations
