@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.plans.layers import PUBLISHED_TABLES, Layers
-from agora.plans.publish import register
+from agora.plans.publish import CLUSTER_BY, register
 from agora.sources import files
 
 MANIFEST_SCHEMA = ("source_file string, table_name string, row_count long, size_bytes long, "
@@ -89,10 +89,13 @@ def warehouse_build(spark: SparkSession, landing_root: str, warehouse_root: str)
     bronze_ingest(spark, landing_root, f"{build}/bronze")
     layers = Layers(spark, raw=_BronzeSources(spark, f"{build}/bronze"))
     written = {}
-    for layer, table, attribute in PUBLISHED_TABLES:
-        path = f"{build}/{layer}/{table}"
-        getattr(layers, attribute).write.mode("overwrite").parquet(path)
-        written[(layer, table)] = path
+    for layer, table_name, attribute in PUBLISHED_TABLES:
+        path = f"{build}/{layer}/{table_name}"
+        table = getattr(layers, attribute)
+        if table_name in CLUSTER_BY:
+            table = table.sortWithinPartitions(CLUSTER_BY[table_name])
+        table.write.mode("overwrite").parquet(path)
+        written[(layer, table_name)] = path
         # Later layers read the materialised table back.
         layers.__dict__[attribute] = spark.read.parquet(path)
         layers.materialized.add(attribute)

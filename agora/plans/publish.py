@@ -23,10 +23,17 @@ def register(spark, layer: str, name: str, path: str) -> None:
     spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
 
 
+# Columns that published tables are clustered by inside each file, so filters
+# on them skip Parquet row groups (a sort within partitions, no shuffle).
+CLUSTER_BY = {"fact_orders": "order_purchase_ts", "fact_order_items": "order_id"}
+
+
 def publish(df: DataFrame, layer: str, name: str, root: str | None = None) -> DataFrame:
     """Write ``df`` as the table ``layer.name`` (replacing it) and return the written table."""
     spark = df.sparkSession
     path = table_path(spark, layer, name, root)
+    if name in CLUSTER_BY:
+        df = df.sortWithinPartitions(CLUSTER_BY[name])
     df.write.mode("overwrite").parquet(path)
     register(spark, layer, name, path)
     return spark.read.parquet(path)
