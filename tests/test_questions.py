@@ -65,3 +65,26 @@ def test_every_turn_gets_an_answer(spark, sf001):
     assert all(r.answer for r in rows)
     money = [r.answer for r in rows if r.tool == "categories_by_gmv_high"]
     assert money and "R$ " in money[0] and money[0].startswith("1. ")
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3])
+def test_context_carries_across_chunks(spark, odd, monkeypatch, chunk):
+    from agora.operators import questions as q
+    from tests.compare import assert_same
+
+    # Tiny chunks make every conversation span many chunks.
+    monkeypatch.setattr(q, "CHUNK_TURNS", chunk)
+    assert_same(questions.route_questions(spark, odd), ROUTE_QUESTIONS, odd)
+
+
+def test_one_very_long_conversation(spark, monkeypatch):
+    from agora.operators import questions as q
+
+    monkeypatch.setattr(q, "CHUNK_TURNS", 4)
+    texts = ["Quais categorias têm maior GMV?"] + ["Obrigado", "E os menores?"] * 5 + ["E os menores?"] * 3
+    texts[5] = "Quais estados têm maior taxa de atraso?"
+    # Small talk clears the context; the state ranking opens a new one, which the
+    # next follow-up flips, and the following small talk clears again.
+    expected = ["categories_by_gmv_high", "fallback", "fallback", "fallback", "fallback",
+                "delay_by_state_high", "delay_by_state_low"] + ["fallback"] * 7
+    assert _route(spark, texts) == expected
