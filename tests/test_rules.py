@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from agora.functions import fold_text, lenient_date, lenient_timestamp, r2, rounded_int, trim_spaces
@@ -131,3 +132,37 @@ def test_strict_casts_fail_the_job(spark):
                 F.lit(None).cast("double").alias("freight_value"))
     with pytest.raises(Exception):
         cleaning.clean_order_items(raw).collect()
+
+
+def test_hot_seller_matches_brute_force(spark):
+    import random
+
+    import pandas as pd
+
+    from agora.operators import sellers
+
+    rng = random.Random(5)
+    items = []
+    for i in range(900):
+        seller = "hot" if i % 3 == 0 else f"s{rng.randint(1, 40)}"
+        price = None if i % 97 == 0 else round(rng.uniform(1, 200), 2)
+        items.append((f"o{rng.randint(1, 300)}", seller, price))
+    items += items[:20]  # repeated lines count each time
+    orders = [(f"o{k}", rng.choice([True, False, None]), rng.choice([1.0, 2.5, 5.0, None])) for k in range(1, 301)]
+    idf = spark.createDataFrame(items, "order_id string, seller_id string, price double")
+    odf = spark.createDataFrame(orders, "order_id string, is_delayed boolean, review_score double")
+    sdf = spark.createDataFrame([("hot", "SP")], "seller_id string, seller_state string")
+    got = {r.seller_id: r for r in sellers.seller_delivery_performance(idf, sdf, odf).collect()}
+
+    it = pd.DataFrame(items, columns=["order_id", "seller_id", "price"])
+    od = pd.DataFrame(orders, columns=["order_id", "is_delayed", "review_score"]).set_index("order_id")
+    for seller, group in it.groupby("seller_id"):
+        row = got[seller]
+        assert row.items == len(group) and row.orders == group.order_id.nunique()
+        assert abs(row.gmv - round(group.price.dropna().sum(), 2)) < 1e-6
+        outcomes = od.loc[sorted(set(group.order_id))]
+        known = outcomes.is_delayed.dropna()
+        want = None if known.empty else round(100.0 * known.astype(bool).sum() / len(known) * 100) / 100
+        assert row.delayed_delivery_pct == (pytest.approx(want) if want is not None else None)
+    assert got["hot"].seller_state == "SP"
+    assert all(r.seller_state is None for k, r in got.items() if k != "hot")
