@@ -50,7 +50,9 @@ def main(argv: list[str] | None = None) -> None:
     else:
         from agora.plans.questions import question_answering
 
-        question_answering(spark, args.sources).write.mode("overwrite").parquet(args.out)
+        from agora.plans.publish import fresh_version
+
+        question_answering(spark, args.sources).write.parquet(fresh_version(args.out))
 
 
 if __name__ == "__main__":

@@ -5,25 +5,26 @@ records a manifest. ``warehouse_build`` then cleans, models and aggregates
 them into the silver, gold and metrics layers.
 
 A build writes every table into a new folder named after the build, and
-only when all tables are written and counted does it switch the catalog
-(and then the ``CURRENT`` marker) to that folder. A build that fails or is
-stopped while computing leaves the previous complete build in place. The
-catalog switch itself is a short loop of table re-registrations; should the
-catalog fail in the middle of it, ``CURRENT`` still names the previous
-build and a rerun re-registers every table.
+only when all tables are written and counted does it switch the catalog to
+that folder and mark the build complete. A build that fails or is stopped
+while computing leaves the previous complete build in place
+(``current_build`` names the newest complete one). The catalog switch
+itself is a short loop of table re-registrations; should the catalog fail
+in the middle of it, the build is not marked complete and a rerun
+re-registers every table. Nothing is deleted: old builds stay until a
+retention policy removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.plans.layers import PUBLISHED_TABLES, Layers
-from agora.plans.publish import CLUSTER_BY, register
+from agora.plans.publish import CLUSTER_BY, latest_complete, mark_complete, register, run_id
 from agora.sources import files
 
 MANIFEST_SCHEMA = ("source_file string, table_name string, row_count long, size_bytes long, "
@@ -38,24 +39,33 @@ def bronze_ingest(spark: SparkSession, landing_root: str, bronze_root: str) -> D
     """Land every raw export as Parquet (all text) in ``bronze``, and write the manifest.
 
     Fails, naming the files in sorted order, when an expected export is
-    missing, and when two files share an expected name.
+    missing, and when two files share an expected name. Each run lands into
+    its own folder below ``bronze_root`` and then re-points the tables, so the
+    manifest and the landed tables are replaced without deleting anything.
     """
+    return land_exports(spark, landing_root, f"{bronze_root.rstrip('/')}/{run_id()}")
+
+
+def land_exports(spark: SparkSession, landing_root: str, run: str) -> DataFrame:
+    """Land the exports into the fresh folder ``run``; register them and the manifest."""
     located = files.locate_exports(spark, landing_root)
     for table, path in located.items():
-        target = f"{bronze_root.rstrip('/')}/{table}"
-        files.read_export(spark, path, table).write.mode("overwrite").parquet(target)
-        _register(spark, "bronze", table, target)
-    counts = row_counts(spark, {(files.file_name(t), t): f"{bronze_root.rstrip('/')}/{t}" for t in located},
+        files.read_export(spark, path, table).write.mode("errorifexists").parquet(f"{run}/{table}")
+    counts = row_counts(spark, {(files.file_name(t), t): f"{run}/{t}" for t in located},
                         ("source_file", "table_name"))
     sums = files.file_checksums(spark, landing_root).where(
         F.col("source_file").isin([files.file_name(t) for t in located]))
     ingested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     manifest = counts.join(sums, "source_file", "left").select(
-            "source_file", "table_name", "row_count", "size_bytes", "sha256",
-            F.lit(ingested_at).cast("timestamp").alias("ingested_at"))
-    target = f"{bronze_root.rstrip('/')}/_manifest"
-    manifest.write.mode("overwrite").parquet(target)
+        "source_file", "table_name", "row_count", "size_bytes", "sha256",
+        F.lit(ingested_at).cast("timestamp").alias("ingested_at"))
+    target = f"{run}/_manifest"
+    manifest.write.mode("errorifexists").parquet(target)
+    # Readers switch to the new landing only once every table and the manifest are written.
+    for table in located:
+        _register(spark, "bronze", table, f"{run}/{table}")
     _register(spark, "meta", "ingestion_manifest", target)
+    mark_complete(spark, run)
     return spark.read.parquet(target)
 
 
@@ -85,8 +95,8 @@ def warehouse_build(spark: SparkSession, landing_root: str, warehouse_root: str)
     Each table is written once and read back for the tables built on it, so
     the facts are computed from materialised silver tables, not re-derived.
     """
-    build = f"{warehouse_root.rstrip('/')}/builds/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    bronze_ingest(spark, landing_root, f"{build}/bronze")
+    build = f"{warehouse_root.rstrip('/')}/builds/{run_id()}"
+    land_exports(spark, landing_root, f"{build}/bronze")
     layers = Layers(spark, raw=_BronzeSources(spark, f"{build}/bronze"))
     written = {}
     for layer, table_name, attribute in PUBLISHED_TABLES:
@@ -94,7 +104,7 @@ def warehouse_build(spark: SparkSession, landing_root: str, warehouse_root: str)
         table = getattr(layers, attribute)
         if table_name in CLUSTER_BY:
             table = table.sortWithinPartitions(CLUSTER_BY[table_name])
-        table.write.mode("overwrite").parquet(path)
+        table.write.mode("errorifexists").parquet(path)
         written[(layer, table_name)] = path
         # Later layers read the materialised table back.
         layers.__dict__[attribute] = spark.read.parquet(path)
@@ -103,6 +113,10 @@ def warehouse_build(spark: SparkSession, landing_root: str, warehouse_root: str)
     # Switch readers to the complete build only now.
     for (layer, table), path in written.items():
         _register(spark, layer, table, path)
-    spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("overwrite").text(
-        f"{warehouse_root.rstrip('/')}/CURRENT")
+    mark_complete(spark, build)
     return spark.createDataFrame([tuple(r) for r in counts], "layer string, table_name string, row_count long")
+
+
+def current_build(spark: SparkSession, warehouse_root: str) -> str | None:
+    """Folder of the newest complete build below ``warehouse_root``."""
+    return latest_complete(spark, f"{warehouse_root.rstrip('/')}/builds")

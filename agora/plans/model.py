@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from agora.model import features as feats
 from agora.model import preparation, training
 from agora.plans.layers import Layers
+from agora.plans.publish import fresh_version
 from agora.session import checkpoint_root
 
 _OUTCOME = ("order_status", "order_purchase_ts", "order_estimated_delivery_ts", "is_delayed")
@@ -115,8 +116,8 @@ def delay_batch_scoring(spark: SparkSession, root: str, bundle_path: str | None
                         scores_path: str | None = None) -> DataFrame:
     """Score every order with the saved bundle (trained first if none exists yet).
 
-    The scores are written as a table (``<bundle>/scores`` unless given) and
-    read back.
+    The scores are written as a new version of a table (below
+    ``<bundle>/scores`` unless given) and read back.
     """
     path = bundle_path or default_bundle_path(spark, root)
     try:
@@ -124,6 +125,6 @@ def delay_batch_scoring(spark: SparkSession, root: str, bundle_path: str | None
     except Exception:
         delay_model_training(spark, root, path)
         bundle = training.Bundle.load(spark, path)
-    target = scores_path or f"{path}/scores"
-    training.score(order_features(spark, root), bundle).write.mode("overwrite").parquet(target)
+    target = fresh_version(scores_path or f"{path}/scores")
+    training.score(order_features(spark, root), bundle).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

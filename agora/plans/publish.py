@@ -1,15 +1,36 @@
-"""Publishing a result as a Parquet table of a layer database.
+"""Publishing results as versioned Parquet tables of layer databases.
 
-A published table lives at ``<warehouse>/<layer>/<name>`` (the session's
-``spark.sql.warehouse.dir`` unless another root is given), replaces any
-earlier version, and is registered as ``<layer>.<name>`` in the catalog.
-The returned DataFrame reads the written table back.
+Every write goes to a fresh version folder and nothing earlier is deleted: a
+published table ``layer.name`` lives under ``<warehouse>/<layer>/<name>/``
+(the session's ``spark.sql.warehouse.dir`` unless another root is given),
+each run adds ``v=<time>-<id>/`` there, and the catalog entry is re-pointed to
+the new version, which replaces the table for every reader. Old versions
+stay until an operator's retention policy removes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame
 
+# Columns that published tables are clustered by inside each file, so filters
+# on them skip Parquet row groups (a sort within partitions, no shuffle).
+CLUSTER_BY = {"fact_orders": "order_purchase_ts", "fact_order_items": "order_id"}
+
+COMPLETE_MARKER = "_COMPLETE"
+
+
+def run_id() -> str:
+    """A sortable, unique name for one run: UTC time, then a random suffix."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def fresh_version(base: str) -> str:
+    """A new version folder below ``base`` (never an existing one)."""
+    return f"{base.rstrip('/')}/v={run_id()}"
+
 
 def table_path(spark, layer: str, name: str, root: str | None = None) -> str:
     base = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
@@ -23,17 +44,30 @@ def register(spark, layer: str, name: str, path: str) -> None:
     spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
 
 
-# Columns that published tables are clustered by inside each file, so filters
-# on them skip Parquet row groups (a sort within partitions, no shuffle).
-CLUSTER_BY = {"fact_orders": "order_purchase_ts", "fact_order_items": "order_id"}
-
-
 def publish(df: DataFrame, layer: str, name: str, root: str | None = None) -> DataFrame:
-    """Write ``df`` as the table ``layer.name`` (replacing it) and return the written table."""
+    """Write ``df`` as a new version of ``layer.name``, point the table at it, return it."""
     spark = df.sparkSession
-    path = table_path(spark, layer, name, root)
+    path = fresh_version(table_path(spark, layer, name, root))
     if name in CLUSTER_BY:
         df = df.sortWithinPartitions(CLUSTER_BY[name])
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     register(spark, layer, name, path)
     return spark.read.parquet(path)
+
+
+def mark_complete(spark, folder: str) -> None:
+    """Write the completion marker of a folder this run filled."""
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("errorifexists").text(
+        f"{folder.rstrip('/')}/{COMPLETE_MARKER}")
+
+
+def latest_complete(spark, base: str) -> str | None:
+    """The newest sub-folder of ``base`` that carries a completion marker, or None."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    done = [s.getPath().toString() for s in fs.listStatus(hpath)
+            if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), COMPLETE_MARKER))]
+    return max(done, key=lambda p: p.rstrip("/").rsplit("/", 1)[-1]) if done else None

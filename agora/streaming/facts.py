@@ -24,6 +24,7 @@ restart after a stop resumes without loss or double counting.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from agora.operators import cleaning, facts, metrics
+from agora.plans.publish import COMPLETE_MARKER, mark_complete
 
 # Streamed sources and the key that places their rows in an order bucket.
 ORDER_SOURCES = ("order_headers", "order_items", "order_payments", "order_reviews")
@@ -97,20 +99,36 @@ class OrderFactStream:
         finally:
             rows.unpersist()
 
+    def _committed(self) -> list[str]:
+        """Landed attempt folders that finished (one per micro-batch at most)."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.landed}/batch=*/attempt=*/{COMPLETE_MARKER}")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern) or []
+        return [status.getPath().getParent().toString() for status in found]
+
     def _landed(self, name: str) -> DataFrame:
-        """All landed rows of one source, with their bucket."""
+        """All landed rows of one source from finished attempts, with their bucket."""
         schema = (StructType(list(self.landing_schema.fields)).add("bucket", IntegerType())
-                  .add("batch", LongType()).add("source", StringType()))
-        try:
-            landed = self.spark.read.schema(schema).option("basePath", self.landed).parquet(self.landed)
-        except Exception:
-            landed = self.spark.createDataFrame([], schema)
+                  .add("batch", LongType()).add("attempt", StringType()).add("source", StringType()))
+        paths = self._committed()
+        if not paths:
+            return self.spark.createDataFrame([], schema).select(*self.schemas[name].names, "bucket")
+        landed = self.spark.read.schema(schema).option("basePath", self.landed).parquet(*paths)
         return landed.where(F.col("source") == name).select(*self.schemas[name].names, "bucket")
 
     def _land(self, rows: DataFrame, batch_id: int) -> list[int]:
-        """Write the batch's rows under its id (one write for all sources); return touched buckets."""
-        (rows.sortWithinPartitions("source", "bucket").write.mode("overwrite")
-         .partitionBy("source").parquet(f"{self.landed}/batch={batch_id}"))
+        """Land the batch's rows (one write for all sources); return touched buckets.
+
+        A replayed batch whose earlier attempt finished is not landed again;
+        an unfinished attempt is left aside and a new one is written.
+        """
+        batch_folder = f"{self.landed}/batch={batch_id}/"
+        if not any(p.startswith(batch_folder) or f"/batch={batch_id}/" in p for p in self._committed()):
+            attempt = f"{batch_folder}attempt={uuid.uuid4().hex}"
+            (rows.sortWithinPartitions("source", "bucket").write.mode("errorifexists")
+             .partitionBy("source").parquet(attempt))
+            mark_complete(self.spark, attempt)
         order_buckets = rows.where(F.col("source") != "customers").select("bucket")
         # Orders whose customer row arrived in this batch.
         new_customers = rows.where(F.col("source") == "customers").select("customer_id")

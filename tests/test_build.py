@@ -9,7 +9,7 @@ from tests.test_files import _write_exports
 
 
 def _current(spark, warehouse):
-    return spark.read.text(f"{warehouse}/CURRENT").first()["value"]
+    return build.current_build(spark, warehouse)
 
 
 def test_rebuild_gives_the_same_tables(spark, tmp_path):
