@@ -160,8 +160,16 @@ class OrderFactStream:
         return months
 
     def _refresh_months(self, months: list) -> None:
-        current = read_fact(self.spark, self.fact_path)
-        touched = current.where(metrics.purchase_month().isin(months))
+        """Recompute the touched months from the fact and replace their partitions.
+
+        The month filter is written as purchase-time ranges, which Parquet
+        row-group statistics can use (the fact is written sorted by purchase time).
+        """
+        ts = F.col("order_purchase_ts")
+        in_months = reduce(lambda a, b: a | b, [
+            (ts >= F.lit(m).cast("timestamp_ntz")) & (ts < F.add_months(F.lit(m), 1).cast("timestamp_ntz"))
+            for m in months])
+        touched = read_fact(self.spark, self.fact_path).where(in_months)
         (metrics.monthly_sales(touched).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("purchase_month")
          .parquet(self.monthly_path))
