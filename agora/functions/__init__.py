@@ -11,5 +11,6 @@ from agora.functions.columns import (
     r2,
     rounded_int,
     safe_ratio,
+    strict_int,
     trim_spaces,
 )

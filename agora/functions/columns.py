@@ -39,6 +39,19 @@ def lenient_date(col: Column | str) -> Column:
     return F.when(c.rlike(_DATE_SHAPE), c.try_cast("date"))
 
 
+def strict_int(col: Column | str, name: str = "value") -> Column:
+    """INT cast that fails the job on a present value that is not an integer.
+
+    Explicit, so the failure does not depend on the session's ANSI setting.
+    """
+    c = _col(col)
+    as_int = c.try_cast("int")
+    integer_text = c.cast("string").rlike(r"^\s*[+-]?[0-9]+\s*$")
+    bad = c.isNotNull() & ~(integer_text & as_int.isNotNull())
+    message = F.concat(F.lit(f"not an integer in {name}: "), c.cast("string"))
+    return F.when(bad, F.raise_error(message).cast("int")).otherwise(as_int)
+
+
 def rounded_int(col: Column | str) -> Column:
     """Numeric text → INT rounded half away from zero ('2.5' → 3); else NULL."""
     return F.round(_col(col).cast("string").try_cast("decimal(38,9)"), 0).try_cast("int")

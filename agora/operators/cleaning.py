@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions import lenient_date, lenient_timestamp, rounded_int, trim_spaces
+from agora.functions import lenient_date, lenient_timestamp, rounded_int, strict_int, trim_spaces
 
 # Time columns of the order header export and their cleaned names.
 ORDER_TIME_COLUMNS = (
@@ -25,8 +25,8 @@ ORDER_TIME_COLUMNS = (
 
 
 def _strict_int(name: str):
-    """ANSI cast: a value that is not an integer fails the job."""
-    return F.col(name).cast("int")
+    """A value that is not an integer fails the job."""
+    return strict_int(F.col(name), name)
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
