@@ -93,14 +93,17 @@ def order_view(orders: DataFrame, customers: DataFrame | None = None,
     prunes unused columns but cannot drop an outer join, so a narrower view
     saves whole shuffles of the unused tables.
     """
+    # Order-keyed rollups first: they share the orders' partitioning on
+    # ``order_id`` (or bucketing, when the inputs are bucketed tables). The
+    # customer lookup, keyed differently, comes last.
     joined = orders
-    if customers is not None:
-        people = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-        joined = joined.join(people, "customer_id", "left")
     for child, rollup in ((items, order_item_rollup), (payments, order_payment_rollup),
                           (reviews, order_review_rollup)):
         if child is not None:
             joined = joined.join(rollup(child), "order_id", "left")
+    if customers is not None:
+        people = customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state")
+        joined = joined.join(people, "customer_id", "left")
     zero = {
         "item_count": "long", "product_count": "long", "seller_count": "long",
         "item_gmv": "double", "freight_value": "double", "payment_value": "double",
@@ -118,8 +121,8 @@ def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame,
                 payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per order with customer, item, payment, review and delivery measures.
 
-    All inputs are cleaned tables. Customers join first (on ``customer_id``),
-    then the three per-order rollups (on ``order_id``). Item and payment
+    All inputs are cleaned tables. The three per-order rollups join on
+    ``order_id``, then customers on ``customer_id``. Item and payment
     measures default to 0 for orders without such rows; the review stays NULL.
     """
     return order_view(orders, customers, items, payments, reviews)

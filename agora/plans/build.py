@@ -27,6 +27,10 @@ from agora.plans.layers import PUBLISHED_TABLES, Layers
 from agora.plans.publish import CLUSTER_BY, latest_complete, mark_complete, register, run_id
 from agora.sources import files
 
+# Silver tables the layered build writes bucketed, and their bucket column.
+BUCKETED = {"clean_orders": "order_id", "clean_order_items": "order_id", "clean_payments": "order_id",
+            "clean_reviews": "order_id", "clean_customers": "customer_id"}
+
 MANIFEST_SCHEMA = ("source_file string, table_name string, row_count long, size_bytes long, "
                    "sha256 string, ingested_at timestamp")
 
@@ -70,10 +74,10 @@ def land_exports(spark: SparkSession, landing_root: str, run: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, tables: dict, key_names: tuple[str, str]) -> DataFrame:
-    """(key..., row_count) of written Parquet tables, counted in a single Spark job."""
-    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(a).alias(key_names[0]), F.lit(b).alias(key_names[1]), "row_count")
-        for (a, b), path in tables.items()]
+    """(key..., row_count) of written tables (paths or DataFrames), counted in a single Spark job."""
+    parts = [(spark.read.parquet(t) if isinstance(t, str) else t).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(a).alias(key_names[0]), F.lit(b).alias(key_names[1]), "row_count")
+             for (a, b), t in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -98,21 +102,35 @@ def warehouse_build(spark: SparkSession, landing_root: str, warehouse_root: str)
     build = f"{warehouse_root.rstrip('/')}/builds/{run_id()}"
     land_exports(spark, landing_root, f"{build}/bronze")
     layers = Layers(spark, raw=_BronzeSources(spark, f"{build}/bronze"))
-    written = {}
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staging = f"build_{build.rsplit('/', 1)[-1].replace('-', '_').lower()}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {staging}")
+    written, bucketing, reread_tables = {}, {}, {}
     for layer, table_name, attribute in PUBLISHED_TABLES:
         path = f"{build}/{layer}/{table_name}"
         table = getattr(layers, attribute)
         if table_name in CLUSTER_BY:
             table = table.sortWithinPartitions(CLUSTER_BY[table_name])
-        table.write.mode("errorifexists").parquet(path)
+        if table_name in BUCKETED:
+            # Bucketed on their join key, so the fact's rollups and joins read
+            # them without a shuffle.
+            key = BUCKETED[table_name]
+            (table.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
+             .option("path", path).saveAsTable(f"{staging}.{table_name}"))
+            reread = spark.table(f"{staging}.{table_name}")
+            bucketing[(layer, table_name)] = (key, buckets, reread.schema)
+        else:
+            table.write.mode("errorifexists").parquet(path)
+            reread = spark.read.parquet(path)
         written[(layer, table_name)] = path
+        reread_tables[(layer, table_name)] = reread
         # Later layers read the materialised table back.
-        layers.__dict__[attribute] = spark.read.parquet(path)
+        layers.__dict__[attribute] = reread
         layers.materialized.add(attribute)
-    counts = row_counts(spark, written, ("layer", "table_name")).collect()
+    counts = row_counts(spark, reread_tables, ("layer", "table_name")).collect()
     # Switch readers to the complete build only now.
     for (layer, table), path in written.items():
-        _register(spark, layer, table, path)
+        register(spark, layer, table, path, bucketing.get((layer, table)))
     mark_complete(spark, build)
     return spark.createDataFrame([tuple(r) for r in counts], "layer string, table_name string, row_count long")
 

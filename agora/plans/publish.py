@@ -37,11 +37,21 @@ def table_path(spark, layer: str, name: str, root: str | None = None) -> str:
     return f"{base}/{layer}/{name}"
 
 
-def register(spark, layer: str, name: str, path: str) -> None:
-    """Create the layer database if missing and point ``layer.name`` at ``path``."""
+def register(spark, layer: str, name: str, path: str, bucketing: tuple | None = None) -> None:
+    """Create the layer database if missing and point ``layer.name`` at ``path``.
+
+    ``bucketing`` = (column, buckets, schema) declares how the files were
+    bucketed, so joins and aggregations on that column skip the shuffle.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+    if bucketing is None:
+        spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+        return
+    column, buckets, schema = bucketing
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {layer}.{name} ({columns}) USING parquet CLUSTERED BY (`{column}`) "
+              f"SORTED BY (`{column}`) INTO {int(buckets)} BUCKETS LOCATION '{path}'")
 
 
 def publish(df: DataFrame, layer: str, name: str, root: str | None = None) -> DataFrame:
