@@ -115,8 +115,9 @@ def warehouse_build(spark: SparkSession, landing_root: str, warehouse_root: str)
             # Bucketed on their join key, so the fact's rollups and joins read
             # them without a shuffle.
             key = BUCKETED[table_name]
-            (table.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
-             .option("path", path).saveAsTable(f"{staging}.{table_name}"))
+            # Repartitioning on the key first gives one file per bucket.
+            (table.repartition(buckets, key).write.mode("errorifexists").bucketBy(buckets, key)
+             .sortBy(key).option("path", path).saveAsTable(f"{staging}.{table_name}"))
             reread = spark.table(f"{staging}.{table_name}")
             bucketing[(layer, table_name)] = (key, buckets, reread.schema)
         else:
