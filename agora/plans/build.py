@@ -132,6 +132,9 @@ def warehouse_build(spark: SparkSession, landing_root: str, warehouse_root: str)
     # Switch readers to the complete build only now.
     for (layer, table), path in written.items():
         register(spark, layer, table, path, bucketing.get((layer, table)))
+    # The staging entries this run created are external tables: dropping them
+    # removes catalog entries only; the files now back the layer tables.
+    spark.sql(f"DROP DATABASE IF EXISTS {staging} CASCADE")
     mark_complete(spark, build)
     return spark.createDataFrame([tuple(r) for r in counts], "layer string, table_name string, row_count long")
 
