@@ -29,7 +29,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agora.llm.shared import read, sized_broadcast, stored
@@ -38,6 +38,7 @@ from agora.llm.shared import read, sized_broadcast, stored
 TRIGGER_SHARE = 4
 # Each round cuts the open phrases into pieces with so many times fewer strings.
 CUT = 7
+CORE_BITS = 26
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _PIECE = "core long, full1 long, full2 long, doc long, at int, low int, high int"
 
@@ -63,9 +64,13 @@ _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint
 
 
 def triggers(text: bytes, length: int) -> np.ndarray:
-    """Places of the least trigger hash in each window of ``length`` bytes."""
+    """Places of the least trigger hash in each window of ``length`` bytes.
+
+    Rows of (place, least, most): the windows that have their least hash there
+    begin between ``least`` and ``most`` bytes before it.
+    """
     if len(text) < length:
-        return np.zeros(0, np.int64)
+        return np.zeros((0, 3), np.int64)
     size = length // TRIGGER_SHARE
     up, down = _powers.to(len(text))
     sums = np.zeros(len(text) + 1, np.uint64)
@@ -81,36 +86,74 @@ def triggers(text: bytes, length: int) -> np.ndarray:
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     least = np.minimum(behind[:len(keyed) - window + 1], ahead[window - 1:len(keyed)])
-    return np.unique(least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    places = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    begins = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+    ends = np.append(begins[1:], len(places)) - 1
+    return np.column_stack([places[begins], places[begins] - ends, places[begins] - begins])
 
 
 def _pieces(text: bytes, doc: int, at: int, low: int, high: int, width: int, length: int) -> Iterator[tuple]:
-    """Phrases around the trigger ``at`` for the strings that begin ``low`` to ``high`` bytes before it."""
-    for first in range(low, high + 1, width):
-        last = min(first + width - 1, high)
-        if at - first < 0 or at - last + length > len(text):
-            continue
+    """Phrases around the trigger ``at`` for the strings that begin ``low`` to ``high`` bytes before it.
+
+    Phrases lie on a grid of ``width`` strings from the trigger, so equal strings meet in equal phrases;
+    ``width`` is a power of ``CUT``, so each phrase lies within one of the round before.
+    """
+    for first in range(low - low % width, high + 1, width):
+        last = min(first + width - 1, length - length // TRIGGER_SHARE)
         # The seeds tell apart phrases of two triggers over the same bytes, and phrases cut short by the text's begin.
-        core = xxhash.xxh3_64_intdigest(text[at - first:at - last + length], seed=first)
         full = xxhash.xxh3_128_intdigest(text[max(0, at - last):at - first + length],
                                          seed=first << 32 | max(0, last - at))
-        yield (core - (1 << 63), (full >> 64) - (1 << 63), (full & (1 << 64) - 1) - (1 << 63), doc, at, first, last)
+        yield (_core(text, at, first, last, length), (full >> 64) - (1 << 63), (full & (1 << 64) - 1) - (1 << 63),
+               doc, at, max(first, low), min(last, high))
+
+
+def _core(text: bytes, at: int, first: int, last: int, length: int) -> int:
+    """Digest of the bytes that all strings of a phrase share."""
+    return xxhash.xxh3_64_intdigest(text[at - first:max(0, at - last + length)], seed=first) - (1 << 63)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["core", "full1", "full2", "doc", "at", "low", "high"])
 
 
-def _first_phrases(texts: DataFrame, length: int) -> DataFrame:
+def _shared_cores(texts: DataFrame, length: int) -> np.ndarray:
+    """A table of ``CORE_BITS`` bits that has the bit of every core that occurs more than once.
+
+    Its size is fixed. It only spares phrases that cannot matter; those that
+    share a bit by chance go on and are told apart by their digests.
+    """
     reach = length - length // TRIGGER_SHARE
 
+    def cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            raws = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"]]
+            yield pd.DataFrame({"core": np.array([_core(r, at, 0, reach, length) for r in raws
+                                                  for at in triggers(r, length)[:, 0].tolist()], np.int64)})
+
+    shared = texts.select("text").mapInPandas(cores, "core long").groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    bit = F.shiftrightunsigned("core", 64 - CORE_BITS)
+    words = shared.groupBy(F.shiftright(bit, 6).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))).alias("bits")).toArrow()
+    table = np.zeros(1 << (CORE_BITS - 6), np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def _first_phrases(texts: DataFrame, width: int, length: int) -> DataFrame:
+    """The phrases whose core may occur again, one for each trigger."""
+    reach, shared = length - length // TRIGGER_SHARE, _shared_cores(texts, length)
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch["doc"], batch["text"]):
                 raw = (text or "").encode("utf-8", "surrogatepass")
-                for at in triggers(raw, length).tolist():
-                    rows += _pieces(raw, doc, at, 0, reach, reach + 1, length)
+                places = triggers(raw, length)
+                cores = np.array([_core(raw, at, 0, reach, length) for at in places[:, 0].tolist()], np.int64)
+                bits = cores.view(np.uint64) >> np.uint64(64 - CORE_BITS)
+                again = shared[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1) == 1
+                for at, low, high in places[again].tolist():
+                    rows += _pieces(raw, doc, at, low, high, width, length)
                 if len(rows) > 200_000:
                     yield _frame(rows)
                     rows = []
@@ -144,13 +187,26 @@ def _cut_again(texts: DataFrame, open_phrases: DataFrame, width: int, length: in
     return asked.select("doc", "text", "at", "low", "high").mapInPandas(cut, _PIECE)
 
 
+def _joined_ranges(found: DataFrame, length: int) -> DataFrame:
+    """Ranges of a text whose strings touch or overlap, as one range."""
+    in_order = Window.partitionBy("doc").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first") > reached + length, F.lit(True)).cast("int")
+    return found.withColumn("apart", apart).withColumn("run", F.sum("apart").over(in_order)) \
+        .groupBy("doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+
+
 def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
-    """Where strings of ``length`` bytes begin that also begin elsewhere: doc, first, last.
+    """Stretches made up of strings of ``length`` bytes that also begin elsewhere.
+
+    Returns doc, first and last: where the first and the last string of a stretch begin.
 
     ``texts`` has the columns doc (a number for each text) and text.
     """
-    width = length - length // TRIGGER_SHARE + 1
-    phrases, found = _first_phrases(texts, length), []
+    width = 1
+    while width <= length - length // TRIGGER_SHARE:
+        width *= CUT
+    phrases, found = _first_phrases(texts, width, length), []
     while True:
         phrases = stored(phrases, "phrases")
         shared = phrases.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
@@ -161,10 +217,10 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
         again = live.join(entries.where("n > 1").select(*full), full)
         found.append(again.select("doc", (F.col("at") - F.col("high")).alias("first"), (F.col("at") - F.col("low")).alias("last")))
         if width == 1:
-            return reduce(DataFrame.union, found)
+            return _joined_ranges(reduce(DataFrame.union, found), length)
         edges = entries.groupBy("core").agg(F.count(F.lit(1)).alias("entries"), F.min("n").alias("least")) \
             .where("entries > 1 and least = 1").select("core")
-        width = -(-width // CUT)
+        width //= CUT
         phrases = _cut_again(texts, entries.join(edges, "core").select("one.*"), width, length)
 
 
@@ -175,7 +231,7 @@ def remove_repeated(documents: DataFrame, length: int, id_col: str = "doc_id", t
     bytes left) and kept_sha256.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    spans = repeated_strings(texts.select("doc", "text"), length).distinct()
+    spans = repeated_strings(texts.select("doc", "text"), length)
     kind = dict(documents.dtypes)[id_col]
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
