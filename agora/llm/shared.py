@@ -75,3 +75,15 @@ def summed_counts(rows: DataFrame, width: int, count: Callable[[pd.DataFrame], n
     found = {r["slice"]: r["counts"] for r in merged}
     return np.concatenate([found.get(i, np.zeros(min(COUNT_SLICE, width - at)))
                            for i, at in enumerate(range(0, width, COUNT_SLICE))])
+
+
+def least_places(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Where each window of hashes has its least one (by the upper 32 bits, then the first)."""
+    keyed = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
+    rows = np.full(-(-len(keyed) // window) * window, np.iinfo(np.uint64).max)
+    rows[:len(keyed)] = keyed
+    blocks = rows.reshape(-1, window)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    least = np.minimum(behind[:len(keyed) - window + 1], ahead[window - 1:len(keyed)])
+    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)

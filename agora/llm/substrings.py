@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agora.llm.shared import read, sized_broadcast, stored
+from agora.llm.shared import least_places, read, sized_broadcast, stored
 
 # Share of a repeated string that triggers hash.
 TRIGGER_SHARE = 4
@@ -78,15 +78,7 @@ def triggers(text: bytes, length: int) -> np.ndarray:
     hashes = (sums[size:] - sums[:-size]) * down[:len(text) - size + 1]
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    keyed = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
-    window = length - size + 1
-    rows = np.full(-(-len(keyed) // window) * window, np.iinfo(np.uint64).max)
-    rows[:len(keyed)] = keyed
-    blocks = rows.reshape(-1, window)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(behind[:len(keyed) - window + 1], ahead[window - 1:len(keyed)])
-    places = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    places = least_places(hashes, length - size + 1)
     begins = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
     ends = np.append(begins[1:], len(places)) - 1
     return np.column_stack([places[begins], places[begins] - ends, places[begins] - begins])
