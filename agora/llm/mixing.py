@@ -112,6 +112,7 @@ def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
 
 
 def _fit_source(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("size")  # Spark's order varies; the choice must not
     lengths, counts = rows["size"].to_numpy(np.int64), rows["documents"].to_numpy(np.int64)
     size, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
     whole = int(target // size)
