@@ -104,9 +104,9 @@ def clean_products(raw: DataFrame, category_names: DataFrame) -> DataFrame:
         F.col("product_category_name").cast("string"),
         F.coalesce(F.col("_english"), F.col("product_category_name"), F.lit("unknown"))
         .alias("product_category_name_en"),
-        F.col("product_name_lenght").try_cast("int").alias("product_name_length"),
-        F.col("product_description_lenght").try_cast("int").alias("product_description_length"),
-        F.col("product_photos_qty").try_cast("int").alias("product_photos_qty"),
+        rounded_int("product_name_lenght").alias("product_name_length"),
+        rounded_int("product_description_lenght").alias("product_description_length"),
+        rounded_int("product_photos_qty").alias("product_photos_qty"),
         *[F.col(c).try_cast("double").alias(c) for c in (
             "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")],
     )

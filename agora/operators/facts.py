@@ -37,14 +37,14 @@ def dim_products(products: DataFrame) -> DataFrame:
 def order_item_rollup(items: DataFrame) -> DataFrame:
     """Per order: lines, distinct products and sellers, merchandise value, freight.
 
-    Money is summed exactly (see ``money_sum``). The distinct counts use
-    Spark's two-phase distinct aggregation, which pre-aggregates (order,
-    product) pairs, so one giant order is still spread over many tasks.
+    Money is summed exactly (see ``money_sum``). An order holds few lines, so
+    its products and sellers are gathered as sets in the one shuffle that the
+    sums need.
     """
     return items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.countDistinct("product_id").alias("product_count"),
-        F.countDistinct("seller_id").alias("seller_count"),
+        F.size(F.collect_set("product_id")).cast("long").alias("product_count"),
+        F.size(F.collect_set("seller_id")).cast("long").alias("seller_count"),
         money_sum("price").alias("item_gmv"),
         money_sum("freight_value").alias("freight_value"),
     )
@@ -89,9 +89,8 @@ def order_view(orders: DataFrame, customers: DataFrame | None = None,
                reviews: DataFrame | None = None) -> DataFrame:
     """One row per order with the measures of the child tables given, and delivery measures.
 
-    Queries that need only some measures join only those children: Catalyst
-    prunes unused columns but cannot drop an outer join, so a narrower view
-    saves whole shuffles of the unused tables.
+    Queries that need only some measures join only those children, which keeps
+    their plans short.
     """
     # Order-keyed rollups first: they share the orders' partitioning on
     # ``order_id`` (or bucketing, when the inputs are bucketed tables). The

@@ -123,7 +123,9 @@ def order_lookup(ids: DataFrame, orders: DataFrame) -> DataFrame:
         measures["delivery_delay_days"].alias("delivery_delay_days"),
         F.lit(True).alias("_found"),
     )
-    joined = ids.distinct().join(known, "order_id", "left")
+    wanted = ids.distinct()
+    # Only the requested orders go on, so a short list can be broadcast to the scan.
+    joined = wanted.join(known.join(wanted, "order_id", "left_semi"), "order_id", "left")
     outcome = (F.when(F.col("is_delayed"), "late")
                .when(~F.col("is_delayed"), "on time")
                .when(F.col("_found"), "no outcome")

@@ -59,7 +59,7 @@ def land_exports(spark: SparkSession, landing_root: str, run: str) -> DataFrame:
                         ("source_file", "table_name"))
     sums = files.file_checksums(spark, landing_root).where(
         F.col("source_file").isin([files.file_name(t) for t in located]))
-    ingested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    ingested_at = dt.datetime.now(dt.timezone.utc)
     manifest = counts.join(sums, "source_file", "left").select(
         "source_file", "table_name", "row_count", "size_bytes", "sha256",
         F.lit(ingested_at).cast("timestamp").alias("ingested_at"))

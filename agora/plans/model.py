@@ -12,7 +12,6 @@ from agora.model import features as feats
 from agora.model import preparation, training
 from agora.plans.layers import Layers
 from agora.plans.publish import fresh_version
-from agora.session import checkpoint_root
 
 _OUTCOME = ("order_status", "order_purchase_ts", "order_estimated_delivery_ts", "is_delayed")
 
@@ -93,9 +92,13 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_bundle_path(spark: SparkSession, root: str) -> str:
-    """Where the bundle trained on the sources below ``root`` is kept (shared folder)."""
+    """Where the bundle trained on the sources below ``root`` is kept.
+
+    The folder lies in the catalog's warehouse, so later sessions find the
+    bundle and its runs.
+    """
     digest = hashlib.sha256(root.encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark).rstrip('/')}/delay-model-{digest}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/models/delay-{digest}"
 
 
 def delay_model_training(spark: SparkSession, root: str, bundle_path: str | None = None,
@@ -114,17 +117,13 @@ def delay_model_training(spark: SparkSession, root: str, bundle_path: str | None
 
 def delay_batch_scoring(spark: SparkSession, root: str, bundle_path: str | None = None,
                         scores_path: str | None = None) -> DataFrame:
-    """Score every order with the saved bundle (trained first if none exists yet).
+    """Score every order with the saved bundle ; fails if there is none.
 
     The scores are written as a new version of a table (below
     ``<bundle>/scores`` unless given) and read back.
     """
     path = bundle_path or default_bundle_path(spark, root)
-    try:
-        bundle = training.Bundle.load(spark, path)
-    except Exception:
-        delay_model_training(spark, root, path)
-        bundle = training.Bundle.load(spark, path)
+    bundle = training.Bundle.load(spark, path)
     target = fresh_version(scores_path or f"{path}/scores")
     training.score(order_features(spark, root), bundle).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -290,23 +290,18 @@ def approx_delivery_day_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return metrics.approx_delivery_day_quantiles(Layers(spark, root).orders_with("customers"))
 
 
-def cast_failure_report(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+def cast_failure_report(spark: SparkSession, root: str) -> DataFrame:
     """Failed lenient casts per checked column; failing values go to a quarantine table.
 
-    The quarantine rows are written first (to a new version below
-    ``quarantine_path``, or a fresh folder under the shared checkpoint
-    folder) and the report is read back from them, so the sources are
-    scanned once.
+    The failing rows are published as ``meta.cast_failures`` first and the
+    report is read back from them, so the sources are scanned once.
     """
-    from agora.plans.publish import fresh_version
-    from agora.session import scratch_path
+    from agora.plans.publish import publish
 
     raw = Layers(spark, root).raw
     names = ("order_headers", "order_items", "order_reviews", "marketing_leads", "closed_deals")
     failures = cleaning.cast_failures({n: getattr(raw, n) for n in names})
-    path = fresh_version(quarantine_path) if quarantine_path else scratch_path(spark, "quarantine")
-    failures.write.mode("errorifexists").parquet(path)
-    return cleaning.cast_failure_report(spark.read.parquet(path))
+    return cleaning.cast_failure_report(publish(failures, "meta", "cast_failures"))
 
 
 def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -123,7 +123,7 @@ def file_checksums(spark: SparkSession, root: str, pattern: str = "*.csv") -> Da
     return files.join(hashed, "path").select("source_file", "size_bytes", "sha256")
 
 
-def line_separator(spark: SparkSession, path: str, limit: int = 1 << 16) -> str:
+def line_separator(spark: SparkSession, path: str) -> str:
     """The record separator of a CSV file, read from the end of its header line.
 
     Spark normalises line breaks inside quoted fields to the separator it
@@ -134,12 +134,11 @@ def line_separator(spark: SparkSession, path: str, limit: int = 1 << 16) -> str:
     stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
     try:
         previous = -1
-        for _ in range(limit):
+        while True:
             byte = stream.read()
             if byte in (-1, 10):
                 return "\r\n" if byte == 10 and previous == 13 else "\n"
             previous = byte
-        return "\n"
     finally:
         stream.close()
 

@@ -151,7 +151,7 @@ class OrderFactStream:
                                  cleaning.clean_reviews(landed("order_reviews")))
         rebuilt = fact.withColumn("bucket", bucket_of("order_id", self.buckets)).persist()
         try:
-            (rebuilt.sortWithinPartitions("order_purchase_ts").write.mode("overwrite")
+            (rebuilt.sortWithinPartitions("bucket", "order_purchase_ts").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.fact_path))
             months = [r["m"] for r in rebuilt.where(F.col("order_purchase_ts").isNotNull())
                       .select(metrics.purchase_month().alias("m")).distinct().collect()]
