@@ -7,7 +7,7 @@ Only those small learned values reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.ordering import global_positions
@@ -21,16 +21,43 @@ def temporal_split(labelled: DataFrame, cuts: tuple[float, float] = (0.70, 0.85)
 
     With n rows, a = floor(n × 0.70) and b = floor(n × 0.85) in double
     arithmetic; rows 1..a are train, a+1..b validation, the rest test. No test
-    order is earlier than a train order. Ranks are exact and computed without
-    moving all rows into one task (see ``global_positions``).
+    order is earlier than a train order. Both columns must be known and
+    ``order_id`` unique.
+
+    Only the two keys that end a split are looked up: rows are counted by hour,
+    and just the hours that hold such a key are put in order. The rows
+    themselves are neither sorted nor moved, and the split prunes columns.
     """
-    numbered, n = global_positions(labelled, [F.col("order_purchase_ts"), F.col("order_id")],
-                                   "_position")
-    a = int(n * cuts[0])
-    b = int(n * cuts[1])
-    split = (F.when(F.col("_position") <= a, "train")
-             .when(F.col("_position") <= b, "validation").otherwise("test"))
-    return numbered.withColumn("split", split).drop("_position")
+    time, order = F.col("order_purchase_ts"), F.col("order_id")
+    keys = labelled.select(time, order)
+    hour = F.date_diff(F.to_date(time), F.lit("1970-01-01").cast("date")) * 24 + F.hour(time)
+    by_hour = sorted(tuple(r) for r in keys.groupBy(hour.alias("hour")).agg(F.count(F.lit(1))).collect())
+    n = sum(rows for _, rows in by_hour)
+    ends = [int(n * cut) for cut in cuts]
+
+    hours, places, passed, numbered = [], {}, 0, 0  # places: position among the rows of ``hours``
+    for at, rows in by_hour:
+        inside = [end for end in ends if passed < end <= passed + rows]
+        if inside:
+            hours.append(at)
+            places |= {end: numbered + end - passed for end in inside}
+            numbered += rows
+        passed += rows
+    last = {}
+    if places:
+        positions, _ = global_positions(keys.where(hour.isin(hours)), [time, order], "position")
+        last = {r["position"]: r for r in positions.where(F.col("position").isin(list(places.values())))
+                .select("position", time.cast("string").alias("time"), order).collect()}
+
+    def until(end: int) -> Column:
+        if not end:
+            return F.lit(False)
+        key = last[places[end]]
+        moment = F.lit(key["time"]).cast(labelled.schema["order_purchase_ts"].dataType)
+        return (time < moment) | ((time == moment) & (order <= F.lit(key["order_id"])))
+
+    return labelled.withColumn("split", F.when(until(ends[0]), "train").when(until(ends[1]), "validation")
+                               .otherwise("test"))
 
 
 def split_profile(split_rows: DataFrame) -> DataFrame:
@@ -44,95 +71,63 @@ def _missing(c: str):
     return col.isNull() | F.isnan(col)
 
 
-def _numeric_pairs(df: DataFrame, cols) -> DataFrame:
-    """Unpivot numeric features into (feature, value) with NULL and NaN removed."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-                      for c in cols])
-    return df.select(F.inline(pairs)).where(F.col("value").isNotNull() & ~F.isnan("value"))
+def _known_value(c: str) -> Column:
+    """The column as a double, NULL where it is missing."""
+    return F.when(~_missing(c), F.col(c).cast("double"))
 
 
 def exact_medians(train: DataFrame, cols=NUMERIC_FEATURES, accuracy: int = 10000) -> dict:
     """Exact median of each column over non-NULL, non-NaN values (even counts average the middle two).
 
-    Two passes, no group gathered in one task: an approximate quantile
-    sketch brackets the middle ranks, then only the values inside the bracket
-    (about 4n / accuracy of them) are counted and brought back with the
-    number of values below it. A bracket that misses widens and retries.
+    A quantile sketch proposes the middle value and one value on either side of
+    it; counting the values around them tells whether the middle was met. If
+    not, the search goes on between the two neighbours, which hold a few
+    ``accuracy``-ths of the rows. All columns share each pass, and only one row
+    of counts comes back from it, however many distinct values there are.
     """
-    pairs = _numeric_pairs(train, cols)
-    spread = 2.0 / accuracy
-    result: dict = {}
-    pending = list(cols)
-    while pending:
-        lo_q, hi_q = max(0.0, 0.5 - spread), min(1.0, 0.5 + spread)
-        stats = {
-            r["feature"]: r for r in pairs.where(F.col("feature").isin(pending)).groupBy("feature").agg(
-                F.count(F.lit(1)).alias("n"),
-                F.percentile_approx("value", [lo_q, hi_q], accuracy).alias("q"),
-            ).collect()
-        }
-        for c in pending:
-            if c not in stats:
-                result[c] = None
-        live = [c for c in pending if c in stats]
-        if not live:
-            break
-        if lo_q == 0.0 and hi_q == 1.0:
-            bounds = {c: (float("-inf"), float("inf")) for c in live}
-        else:
-            bounds = {c: (stats[c]["q"][0], stats[c]["q"][1]) for c in live}
-        spark = train.sparkSession
-        bracket = spark.createDataFrame([(c, *bounds[c]) for c in live],
-                                        "feature string, lo double, hi double")
-        # One row per feature (at most 18): a bounded broadcast.
-        tagged = pairs.join(F.broadcast(bracket), "feature")
-        inside = (F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))
-        counted = tagged.where(F.col("value") <= F.col("hi")).groupBy(
-            "feature", F.when(inside, F.col("value")).alias("v")).agg(
-            F.count(F.lit(1)).alias("k")).collect()
-        below = {c: 0 for c in live}
-        values: dict = {c: [] for c in live}
-        for r in counted:
-            if r["v"] is None:
-                below[r["feature"]] += r["k"]
-            else:
-                values[r["feature"]].append((r["v"], r["k"]))
-        retry = []
-        for c in live:
-            n = stats[c]["n"]
-            k1, k2 = (n + 1) // 2, n // 2 + 1
-            picked = _pick_ranks(sorted(values[c]), below[c], (k1, k2))
-            if picked is None:
-                retry.append(c)
+    values = {c: _known_value(c) for c in cols}
+    counts = train.agg(*[F.count(values[c]).alias(c) for c in cols]).first()
+    medians: dict = {c: None for c in cols}
+    # The open range that holds the middle, the values up to its low end and those below its high end.
+    ranges = {c: (float("-inf"), float("inf"), 0, counts[c]) for c in cols if counts[c]}
+    first = True
+    while ranges:
+        sketches = []
+        for c, (low, high, upto_low, below_high) in ranges.items():
+            size = below_high - upto_low
+            middle = ((counts[c] + 1) // 2 - upto_low - 0.5) / size
+            near = [max(0.0, middle - 2 / accuracy), middle, min(1.0, middle + 2 / accuracy)]
+            inside = values[c] if first else F.when((values[c] > low) & (values[c] < high), values[c])
+            sketches.append(F.percentile_approx(inside, near, accuracy).alias(c))
+        proposed = train.agg(*sketches).first()
+        around = train.agg(*[
+            F.struct(F.count_if(v <= left).alias("upto_left"), F.count_if(v < right).alias("below_right"),
+                     F.count_if(v < middle).alias("below"), F.count_if(v <= middle).alias("upto"),
+                     F.min(F.when(v > middle, v)).alias("next")).alias(c)
+            for c, v in values.items() if c in ranges for left, middle, right in [proposed[c]]]).first()
+        for c, (low, high, upto_low, below_high) in list(ranges.items()):
+            (left, middle, right), seen, rank = proposed[c], around[c], (counts[c] + 1) // 2
+            if seen["below"] < rank <= seen["upto"]:
+                pair_ends_here = counts[c] % 2 == 1 or rank < seen["upto"]
+                medians[c] = middle if pair_ends_here else (middle + seen["next"]) / 2.0
+                del ranges[c]
+                continue
+            if seen["upto"] < rank:
+                low, upto_low = middle, seen["upto"]
             else:
-                result[c] = (picked[0] + picked[1]) / 2.0
-        pending = retry
-        spread *= 25
-    return result
-
-
-def _pick_ranks(sorted_counts, below: int, ranks):
-    """Values at 1-based ``ranks`` given (value, count) pairs starting after ``below`` values."""
-    found, seen = [], below
-    wanted = list(ranks)
-    if wanted[0] <= below:
-        return None
-    for value, count in sorted_counts:
-        seen += count
-        while wanted and wanted[0] <= seen:
-            found.append(value)
-            wanted.pop(0)
-        if not wanted:
-            return found
-    return None
+                high, below_high = middle, seen["below"]
+            if left > low and seen["upto_left"] < rank:
+                low, upto_low = left, seen["upto_left"]
+            if right < high and seen["below_right"] >= rank:
+                high, below_high = right, seen["below_right"]
+            ranges[c] = low, high, upto_low, below_high
+        first = False
+    return medians
 
 
 def approx_medians(train: DataFrame, cols=NUMERIC_FEATURES, accuracy: int = 100000) -> dict:
     """Approximate medians: rank error at most n / accuracy, one pass."""
-    rows = _numeric_pairs(train, cols).groupBy("feature").agg(
-        F.percentile_approx("value", 0.5, accuracy).alias("m")).collect()
-    found = {r["feature"]: r["m"] for r in rows}
-    return {c: found.get(c) for c in cols}
+    return train.agg(*[F.percentile_approx(_known_value(c), 0.5, accuracy).alias(c) for c in cols]).first().asDict()
 
 
 def fill_report(split_rows: DataFrame, fills: dict, cols) -> DataFrame:

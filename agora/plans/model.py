@@ -12,6 +12,7 @@ from agora.model import features as feats
 from agora.model import preparation, training
 from agora.plans.layers import Layers
 from agora.plans.publish import fresh_version
+from agora.session import written_once
 
 _OUTCOME = ("order_status", "order_purchase_ts", "order_estimated_delivery_ts", "is_delayed")
 
@@ -45,6 +46,11 @@ def split_rows(spark: SparkSession, root: str) -> DataFrame:
     return preparation.temporal_split(training_set(spark, root))
 
 
+def _split_columns(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``split`` and some columns of the training set, written once for jobs that pass over them several times."""
+    return written_once(split_rows(spark, root).select("split", *columns), "split-rows")
+
+
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
     """(order_id, split) of the 70/15/15 temporal split."""
     return split_rows(spark, root).select("order_id", "split")
@@ -57,28 +63,28 @@ def split_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, root: str) -> DataFrame:
     """Exact train medians of the numeric features and how many values they fill."""
-    rows = split_rows(spark, root)
+    rows = _split_columns(spark, root, *feats.NUMERIC_FEATURES)
     fills = preparation.exact_medians(rows.where(F.col("split") == "train"))
     return preparation.fill_report(rows, fills, feats.NUMERIC_FEATURES)
 
 
 def approx_feature_medians(spark: SparkSession, root: str) -> DataFrame:
     """Approximate train medians (one pass) and exact fill counts."""
-    rows = split_rows(spark, root)
+    rows = _split_columns(spark, root, *feats.NUMERIC_FEATURES)
     fills = preparation.approx_medians(rows.where(F.col("split") == "train"))
     return preparation.fill_report(rows, fills, feats.NUMERIC_FEATURES)
 
 
 def impute_most_frequent(spark: SparkSession, root: str) -> DataFrame:
     """Most frequent train values of the categorical features."""
-    rows = split_rows(spark, root)
+    rows = _split_columns(spark, root, *feats.CATEGORICAL_FEATURES)
     fills = preparation.most_frequent(rows.where(F.col("split") == "train"))
     return preparation.most_frequent_report(rows, fills)
 
 
 def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
     """Vector slots of each order's categorical values, categories learned on train."""
-    rows = split_rows(spark, root)
+    rows = _split_columns(spark, root, "order_id", *feats.CATEGORICAL_FEATURES)
     fills = preparation.most_frequent(rows.where(F.col("split") == "train"))
     filled = preparation.fill_columns(rows, {}, fills)
     slots = preparation.category_slots(filled.where(F.col("split") == "train"))
@@ -108,7 +114,7 @@ def delay_model_training(spark: SparkSession, root: str, bundle_path: str | None
     Returns the run's metrics read back from the runs table.
     """
     path = bundle_path or default_bundle_path(spark, root)
-    bundle, metrics = training.train_and_evaluate(split_rows(spark, root), params)
+    bundle, metrics = training.train_and_evaluate(_split_columns(spark, root, "target", *feats.FEATURES), params)
     bundle.save(path)
     run_id = uuid.uuid4().hex
     runs = training.record_run(metrics, f"{path}/runs", run_name, run_id)

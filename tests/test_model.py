@@ -30,6 +30,22 @@ def test_split_is_time_ordered_with_id_ties(spark):
     assert [order[r.split] for r in rows] == sorted(order[r.split] for r in rows)
 
 
+def test_split_cuts_inside_one_hour_and_for_few_rows(spark):
+    moment = dt.datetime(2024, 3, 1, 10, 30, 0, 123456)
+    same = spark.createDataFrame([(f"o{i:02d}", moment, 0) for i in range(20)], _labelled(spark, 1).schema)
+    rows = preparation.temporal_split(same).orderBy("order_id").collect()
+    assert [r.split for r in rows] == ["train"] * 14 + ["validation"] * 3 + ["test"] * 3
+    assert [r.split for r in preparation.temporal_split(same.limit(1)).collect()] == ["test"]
+    assert preparation.temporal_split(same.limit(0)).collect() == []
+
+
+def test_split_reads_only_what_is_asked(spark, tiny):
+    from agora.plans import model
+
+    plan = model.temporal_split(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "payment_value" not in plan and "freight_value" not in plan and "rangepartitioning" not in plan
+
+
 def test_global_positions_are_exact_across_partitions(spark):
     df = spark.range(0, 5000).select((F.col("id") % 97).alias("k"), F.col("id").alias("v"))
     numbered, n = global_positions(df, [F.col("k"), F.col("v")], "pos", partitions=7)
@@ -45,6 +61,15 @@ def test_exact_median_and_nan_handling(spark):
     assert preparation.exact_medians(big, ["x"], accuracy=100)["x"] == 50000.0
 
 
+def test_exact_medians_of_many_distinct_and_of_heavy_values(spark):
+    even = spark.range(0, 1_000_000).select(
+        (F.col("id") * 7 % 1_000_000).cast("double").alias("distinct"),
+        F.when(F.col("id") < 499_999, 1.0).when(F.col("id") < 500_000, 2.0).otherwise(7.0).alias("heavy"),
+        F.lit(None).cast("double").alias("missing"), F.lit(3).alias("same"))
+    assert preparation.exact_medians(even, ["distinct", "heavy", "missing", "same"], accuracy=50) == {
+        "distinct": 499_999.5, "heavy": 4.5, "missing": None, "same": 3.0}
+
+
 def test_most_frequent_prefers_smallest_on_ties(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,), ("c",)], "s string")
     assert preparation.most_frequent(df, ["s"]) == {"s": "a"}
