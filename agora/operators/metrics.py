@@ -190,3 +190,18 @@ def review_score_by_delay(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), reviewed.alias("reviewed_orders"),
         r2(F.avg("review_score")).alias("avg_review_score"),
         r2(safe_ratio(F.lit(100.0) * F.count_if(F.col("review_score") <= 2), reviewed)).alias("low_score_pct"))
+
+
+def repeat_customer_rate(orders: DataFrame) -> DataFrame:
+    """Customers and those who order more than once, by the month of their first order.
+
+    ``orders`` needs ``customer_unique_id`` (an order view with customers). All
+    orders of a person count, whatever their status; a person without any
+    readable purchase time has no first month and is left out.
+    """
+    people = orders.where(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id").agg(
+        F.min("order_purchase_ts").alias("first"), F.count(F.lit(1)).alias("orders")).where(F.col("first").isNotNull())
+    customers, repeats = F.count(F.lit(1)), F.count_if(F.col("orders") > 1)
+    return people.groupBy(F.trunc(F.to_date("first"), "month").alias("first_order_month")).agg(
+        customers.alias("customers"), repeats.alias("repeat_customers"),
+        r2(safe_ratio(F.lit(100.0) * repeats, customers)).alias("repeat_pct"))

@@ -373,3 +373,18 @@ SELECT CASE WHEN is_delayed THEN 'late' WHEN NOT is_delayed THEN 'on time' ELSE
        count(*) AS orders, count(review_score) AS reviewed_orders, {_r2('avg(review_score)')} AS avg_review_score,
        {_r2("CASE WHEN count(review_score) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE review_score <= 2) / count(review_score) END")} AS low_score_pct
 FROM g_fact_orders GROUP BY 1"""
+REPEAT_CUSTOMER_RATE = PRELUDE + f"""
+SELECT CAST(date_trunc('month', first) AS DATE) AS first_order_month, count(*) AS customers,
+       count(*) FILTER (WHERE orders > 1) AS repeat_customers,
+       {_r2('100.0 * count(*) FILTER (WHERE orders > 1) / count(*)')} AS repeat_pct
+FROM (SELECT c.customer_unique_id, min(o.order_purchase_ts) AS first, count(*) AS orders
+      FROM s_orders o JOIN s_customers c USING (customer_id) GROUP BY c.customer_unique_id)
+WHERE first IS NOT NULL GROUP BY 1"""
+DELIVERY_DAYS_BY_ROUTE = PRELUDE + f"""
+SELECT seller_state, customer_state, count(*) AS orders, {_r2('avg(delivery_time_days)')} AS avg_delivery_days,
+       quantile_cont(CAST(delivery_time_days AS DOUBLE), 0.5) AS p50_days,
+       quantile_cont(CAST(delivery_time_days AS DOUBLE), 0.9) AS p90_days
+FROM (SELECT DISTINCT i.order_id, s.seller_state FROM s_items i JOIN s_sellers s USING (seller_id)) r
+JOIN g_fact_orders o USING (order_id)
+WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL AND delivery_time_days IS NOT NULL
+GROUP BY 1, 2"""

@@ -312,3 +312,14 @@ def payment_type_mix(spark: SparkSession, root: str) -> DataFrame:
 def review_score_by_delay(spark: SparkSession, root: str) -> DataFrame:
     """Review scores of late versus on-time orders."""
     return metrics.review_score_by_delay(Layers(spark, root).orders_with("reviews"))
+
+
+def repeat_customer_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers who order again, by the month of their first order."""
+    return metrics.repeat_customer_rate(Layers(spark, root).orders_with("customers"))
+
+
+def delivery_days_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery days for every route from seller state to customer state."""
+    layers = Layers(spark, root)
+    return sellers.delivery_days_by_route(layers.order_items, layers.sellers, layers.orders_with("customers"))

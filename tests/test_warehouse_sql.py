@@ -56,6 +56,8 @@ CASES = [
     ("cast_failure_report", w.cast_failure_report, sql.CAST_FAILURE_REPORT, False),
     ("payment_type_mix", w.payment_type_mix, sql.PAYMENT_TYPE_MIX, False),
     ("review_score_by_delay", w.review_score_by_delay, sql.REVIEW_SCORE_BY_DELAY, False),
+    ("repeat_customer_rate", w.repeat_customer_rate, sql.REPEAT_CUSTOMER_RATE, False),
+    ("delivery_days_by_route", w.delivery_days_by_route, sql.DELIVERY_DAYS_BY_ROUTE, False),
 ]
 
 
