@@ -93,7 +93,7 @@ class OrderFactStream:
         try:
             touched = self._land(rows, batch_id)
             if touched:
-                months = self._rebuild(touched)
+                months = self._rebuild(touched, rows)
                 if self.monthly_path and months:
                     self._refresh_months(months)
         finally:
@@ -137,8 +137,12 @@ class OrderFactStream:
         # At most ``buckets`` distinct values.
         return sorted(r["bucket"] for r in order_buckets.unionByName(customer_buckets).distinct().collect())
 
-    def _rebuild(self, buckets: list[int]) -> list:
-        """Recompute the fact rows of the touched buckets; return their purchase months."""
+    def _rebuild(self, buckets: list[int], rows: DataFrame) -> list:
+        """Recompute the fact rows of the touched buckets.
+
+        Returns the purchase months of the orders that ``rows`` of the batch concern;
+        the other orders of a bucket come out as they were.
+        """
         def landed(name):
             return self._landed(name).where(F.col("bucket").isin(buckets)).drop("bucket")
 
@@ -153,7 +157,10 @@ class OrderFactStream:
         try:
             (rebuilt.sortWithinPartitions("bucket", "order_purchase_ts").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.fact_path))
-            months = [r["m"] for r in rebuilt.where(F.col("order_purchase_ts").isNotNull())
+            of_customer = F.col("source") == "customers"
+            changed = rebuilt.join(rows.where(~of_customer).select("order_id"), "order_id", "left_semi").unionByName(
+                rebuilt.join(rows.where(of_customer).select("customer_id"), "customer_id", "left_semi"))
+            months = [r["m"] for r in changed.where(F.col("order_purchase_ts").isNotNull())
                       .select(metrics.purchase_month().alias("m")).distinct().collect()]
         finally:
             rebuilt.unpersist()

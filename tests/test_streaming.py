@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from agora.operators import cleaning, facts, metrics
 from agora.operators.questions import route_questions
 from agora.session import scratch_path
@@ -67,6 +69,20 @@ def test_fact_and_months_stream_equal_batch(spark):
     assert months.exceptAll(expected).count() == 0 and expected.exceptAll(months).count() == 0
     assert months.count() == 3
 
+    def month_files():
+        parts = spark.read.parquet(f"{root}/monthly").select("purchase_month", F.input_file_name().alias("file"))
+        return {str(r.purchase_month): r.file for r in parts.collect()}
+
+    # One more payment, for the order of February: the other months keep their files.
+    before = month_files()
+    late = spark.createDataFrame([("o2", 1, "boleto", 1, 7.25)], SOURCE_SCHEMAS["order_payments"])
+    late.coalesce(1).write.parquet(f"{root}/order_payments/003")
+    again = stream_facts.OrderFactStream(spark, f"{root}/state", f"{root}/fact", f"{root}/monthly", buckets=4)
+    again.start({t: _stream(spark, root, t) for t in stream_facts.SOURCES}, f"{root}/checkpoint").awaitTermination()
+    after = month_files()
+    assert {m for m in before if before[m] != after[m]} == {"2024-02-01"} and before.keys() == after.keys()
+    assert stream_facts.read_monthly(spark, f"{root}/monthly").where("purchase_month = '2024-02-01'").first().payments == 7.25
+
 
 def test_routing_stream_waits_for_earlier_turns(spark):
     root = scratch_path(spark, "route-test")
