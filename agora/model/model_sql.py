@@ -95,3 +95,19 @@ CLASS_WEIGHTS = MODEL_PRELUDE + """
 SELECT count(*) FILTER (WHERE target = 0) AS negatives, count(*) FILTER (WHERE target = 1) AS positives,
        CAST(count(*) FILTER (WHERE target = 0) AS DOUBLE) / count(*) FILTER (WHERE target = 1) AS positive_weight
 FROM m_split WHERE split = 'train'"""
+_MISSING = """SELECT '{c}' AS feature, avg(CAST({c} IS NULL AS INTEGER)) FILTER (WHERE split = 'train') AS train_missing,
+       avg(CAST({c} IS NULL AS INTEGER)) FILTER (WHERE split = 'test') AS test_missing, """
+FEATURE_DRIFT = MODEL_PRELUDE + " UNION ALL ".join([
+    _MISSING.format(c=c) + f"""
+       (SELECT max(abs(a - b)) FROM (
+          SELECT sum(count(*) FILTER (WHERE split = 'train')) OVER (ORDER BY v) / nullif(sum(count(*) FILTER (WHERE split = 'train')) OVER (), 0) AS a,
+                 sum(count(*) FILTER (WHERE split = 'test')) OVER (ORDER BY v) / nullif(sum(count(*) FILTER (WHERE split = 'test')) OVER (), 0) AS b
+          FROM (SELECT split, round(CAST({c} AS DOUBLE), 6) AS v FROM m_split WHERE split <> 'validation' AND {c} IS NOT NULL)
+          GROUP BY v)) AS drift
+       FROM m_split""" for c in _NUMERIC] + [
+    _MISSING.format(c=c) + f"""
+       (SELECT sum(abs(a - b)) / 2 FROM (
+          SELECT count(*) FILTER (WHERE split = 'train') / nullif(sum(count(*) FILTER (WHERE split = 'train')) OVER (), 0) AS a,
+                 count(*) FILTER (WHERE split = 'test') / nullif(sum(count(*) FILTER (WHERE split = 'test')) OVER (), 0) AS b
+          FROM m_split WHERE split <> 'validation' AND {c} IS NOT NULL GROUP BY {c})) AS drift
+       FROM m_split""" for c in _CATEGORICAL])

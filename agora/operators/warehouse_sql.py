@@ -8,6 +8,7 @@ independently of the Spark code, and the test suite compares the two.
 from __future__ import annotations
 
 from agora.functions.columns import UNICODE_SPACES
+from agora.sources.tables import SOURCE_SCHEMAS, SOURCE_TABLES
 
 _SPACES = UNICODE_SPACES.replace("'", "''")
 _TS_SHAPE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?"
@@ -388,3 +389,68 @@ FROM (SELECT DISTINCT i.order_id, s.seller_state FROM s_items i JOIN s_sellers s
 JOIN g_fact_orders o USING (order_id)
 WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL AND delivery_time_days IS NOT NULL
 GROUP BY 1, 2"""
+
+LATE_DELIVERY_CAUSES = PRELUDE + """
+SELECT o.order_id, o.delivery_delay_days, l.shipping_limit_ts,
+       datediff('day', CAST(l.shipping_limit_ts AS DATE), CAST(o.order_delivered_carrier_ts AS DATE)) AS handover_delay_days,
+       CASE WHEN l.shipping_limit_ts IS NULL OR o.order_delivered_carrier_ts IS NULL THEN 'unknown'
+            WHEN o.order_delivered_carrier_ts > l.shipping_limit_ts THEN 'seller' ELSE 'carrier' END AS cause
+FROM g_fact_orders o
+LEFT JOIN (SELECT order_id, max(shipping_limit_ts) AS shipping_limit_ts FROM s_items GROUP BY 1) l USING (order_id)
+WHERE o.is_delayed"""
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_items)
+, popularity AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1)
+, pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+            FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders, pa.n AS orders_a, pb.n AS orders_b,
+       CAST(orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM order_items) / (pa.n * pb.n) AS lift
+FROM pairs JOIN popularity pa ON product_a = pa.product_id JOIN popularity pb ON product_b = pb.product_id"""
+CUSTOMER_RFM_SCORES = PRELUDE + f"""
+, people AS (
+  SELECT customer_unique_id, max(order_purchase_ts) AS latest, count(*) AS orders, {_r2(_money('item_gmv'))} AS gmv
+  FROM g_fact_orders WHERE customer_unique_id IS NOT NULL AND order_purchase_ts IS NOT NULL GROUP BY 1)
+, measured AS (
+  SELECT customer_unique_id, orders, gmv, count(*) OVER () AS n,
+         datediff('day', CAST(latest AS DATE), CAST(max(latest) OVER () AS DATE)) AS recency_days FROM people)
+SELECT customer_unique_id, recency_days, orders, gmv,
+       1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // n AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // n AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY gmv) - 1) // n AS monetary_score
+FROM measured"""
+SELLER_HISTORY_FEATURES = PRELUDE + """
+, sold AS (
+  SELECT DISTINCT i.order_id, i.seller_id, o.order_purchase_ts AS t, o.order_delivered_customer_ts AS delivered, o.is_delayed
+  FROM s_items i JOIN g_fact_orders o USING (order_id) WHERE o.order_purchase_ts IS NOT NULL)
+SELECT a.order_id, a.seller_id, count(b.order_id) AS prior_orders,
+       count(b.is_delayed) FILTER (WHERE b.delivered < a.t) AS prior_outcomes,
+       avg(CAST(b.is_delayed AS DOUBLE)) FILTER (WHERE b.delivered < a.t) AS prior_delay_rate
+FROM sold a LEFT JOIN sold b ON a.seller_id = b.seller_id AND b.t < a.t GROUP BY 1, 2"""
+RELATIONSHIP_CHECKS = " UNION ALL ".join(
+    f"""SELECT '{child}' AS child_table, '{column}' AS column_name, '{parent}' AS parent_table, count(*) AS child_rows,
+       count(*) FILTER (WHERE {column} NOT IN (SELECT {column} FROM {parent})) AS orphan_rows,
+       count(DISTINCT {column}) FILTER (WHERE {column} NOT IN (SELECT {column} FROM {parent})) AS orphan_values,
+       count(*) FILTER (WHERE {column} NOT IN (SELECT {column} FROM {parent})) = 0 AS passed FROM {child}"""
+    for column, parent, children in (
+        ("customer_id", "customers", ("order_headers",)),
+        ("order_id", "order_headers", ("order_items", "order_payments", "order_reviews")),
+        ("product_id", "products", ("order_items",)),
+        ("seller_id", "sellers", ("order_items", "closed_deals")),
+        ("mql_id", "marketing_leads", ("closed_deals",)))
+    for child in children)
+
+
+def _profile(table: str, column: str, kind: str) -> str:
+    head = f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
+    if kind == "string":
+        return head + f"""count(*) FILTER (WHERE {column} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {_trim(column)} = '') AS blanks, count(DISTINCT {column}) AS distinct_values,
+       CAST(NULL AS DOUBLE) AS min_number, CAST(NULL AS DOUBLE) AS max_number,
+       min(length({column})) AS min_length, max(length({column})) AS max_length FROM {table}"""
+    number = f"CASE WHEN NOT isnan(CAST({column} AS DOUBLE)) THEN CAST({column} AS DOUBLE) END"
+    return head + f"""count(*) - count({number}) AS nulls, 0 AS blanks, count(DISTINCT {number}) AS distinct_values,
+       min({number}) AS min_number, max({number}) AS max_number, NULL AS min_length, NULL AS max_length FROM {table}"""
+
+
+SOURCE_PROFILE = " UNION ALL ".join(
+    _profile(table, *field.split()) for table in SOURCE_TABLES for field in SOURCE_SCHEMAS[table].split(", "))

@@ -133,3 +133,13 @@ PUBLISHED_TABLES = (
     ("metrics", "category_performance", "category_performance"),
     ("metrics", "state_performance", "state_performance"),
 )
+
+
+def stored_layers(spark: SparkSession, build: str, *attributes: str) -> Layers:
+    """Layers whose named tables are those that a finished build stored."""
+    layers = Layers(spark, build)
+    for layer, table, attribute in PUBLISHED_TABLES:
+        if attribute in attributes:
+            layers.__dict__[attribute] = spark.read.parquet(f"{build}/{layer}/{table}")
+            layers.materialized.add(attribute)
+    return layers

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.model import features as feats
-from agora.model import preparation, training
+from agora.model import drift, preparation, training
+from agora.operators.reports import requested_order_id
 from agora.plans.layers import Layers
 from agora.plans.publish import fresh_version
 from agora.session import written_once
+from agora.sources.tables import Sources
 
 _OUTCOME = ("order_status", "order_purchase_ts", "order_estimated_delivery_ts", "is_delayed")
 
@@ -121,6 +123,47 @@ def delay_model_training(spark: SparkSession, root: str, bundle_path: str | None
     return runs.where(F.col("run_id") == run_id).drop("run_id", "run_name", "split_name")
 
 
+class _OrdersOf:
+    """Sources in which the order-keyed tables hold the chosen orders only."""
+
+    _KEYED = ("order_headers", "order_items", "order_payments", "order_reviews")
+
+    def __init__(self, raw, ids: DataFrame):
+        self._raw, self._ids = raw, ids
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = getattr(self._raw, name)
+        return table.join(self._ids, "order_id", "left_semi") if name in self._KEYED else table
+
+
+def score_chosen_orders(spark: SparkSession, root: str, ids: DataFrame, bundle_path: str | None = None) -> DataFrame:
+    """Delay risk of each distinct ``order_id`` of ``ids`` by the saved bundle; fails if there is none.
+
+    The order tables are cut down to the chosen orders before any feature is
+    computed. An id that no order has gets ``found`` = false and no score.
+    """
+    bundle = training.Bundle.load(spark, bundle_path or default_bundle_path(spark, root))
+    wanted = ids.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    layers = Layers(spark, raw=_OrdersOf(Sources(spark, root), wanted))
+    items = feats.item_features(layers.order_items, layers.products, layers.sellers)
+    scores = training.score(feats.order_features(_feature_orders(layers), items), bundle).withColumn("found", F.lit(True))
+    return wanted.join(scores, "order_id", "left").select(
+        "order_id", F.coalesce("found", F.lit(False)).alias("found"),
+        "delay_probability", "threshold", "delay_risk", "risk_label")
+
+
+def requested_order_risk(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
+    """Delay risk of the orders that the question log asks about."""
+    asked = Sources(spark, root).question_turns.select(requested_order_id(F.col("text")).alias("order_id"))
+    return score_chosen_orders(spark, root, asked, bundle_path)
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature has moved between the train and the test orders."""
+    rows = _split_columns(spark, root, *feats.FEATURES)
+    return drift.feature_drift(rows, feats.NUMERIC_FEATURES, feats.CATEGORICAL_FEATURES)
+
+
 def delay_batch_scoring(spark: SparkSession, root: str, bundle_path: str | None = None,
                         scores_path: str | None = None) -> DataFrame:
     """Score every order with the saved bundle ; fails if there is none.

@@ -5,12 +5,15 @@ Each function reads the source tables below ``root`` and returns one result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import cleaning, facts, metrics, quality, reports, sellers
+from agora.operators import behaviour, cleaning, facts, metrics, quality, reports, sellers
 from agora.plans.layers import Layers
 from agora.plans.publish import publish
+from agora.sources.tables import SOURCE_TABLES
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -323,3 +326,52 @@ def delivery_days_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Delivery days for every route from seller state to customer state."""
     layers = Layers(spark, root)
     return sellers.delivery_days_by_route(layers.order_items, layers.sellers, layers.orders_with("customers"))
+
+
+def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the seller or the carrier made each late delivery late."""
+    layers = Layers(spark, root)
+    return behaviour.late_delivery_causes(layers.orders_with(), layers.order_items)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of products that share an order, with its lift."""
+    return behaviour.products_bought_together(Layers(spark, root).raw.order_items)
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary score of every customer person."""
+    return behaviour.customer_rfm_scores(Layers(spark, root).orders_with("customers", "items"))
+
+
+def seller_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each seller's earlier orders and late rate at the time of each of its orders."""
+    layers = Layers(spark, root)
+    return behaviour.seller_history_features(layers.orders_with(), layers.order_items)
+
+
+# Documented references between the source tables: (child, column, parent).
+REFERENCES = (
+    ("order_headers", "customer_id", "customers"),
+    ("order_items", "order_id", "order_headers"),
+    ("order_payments", "order_id", "order_headers"),
+    ("order_reviews", "order_id", "order_headers"),
+    ("order_items", "product_id", "products"),
+    ("order_items", "seller_id", "sellers"),
+    ("closed_deals", "seller_id", "sellers"),
+    ("closed_deals", "mql_id", "marketing_leads"),
+)
+
+
+def relationship_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and values of each documented reference that lead nowhere."""
+    raw = Layers(spark, root).raw
+    return reduce(DataFrame.unionByName, [
+        quality.relationship_check(getattr(raw, child), getattr(raw, parent), column, (child, parent))
+        for child, column, parent in REFERENCES])
+
+
+def source_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, blank and distinct values and ranges of every source column, before cleaning."""
+    raw = Layers(spark, root).raw
+    return quality.source_profile({name: getattr(raw, name) for name in SOURCE_TABLES})

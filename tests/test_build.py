@@ -42,3 +42,19 @@ def test_failed_build_keeps_the_previous_build_current(spark, tmp_path, monkeypa
         build.warehouse_build(spark, str(landing), warehouse)
     assert _current(spark, warehouse) == before
     assert spark.table("gold.fact_orders").inputFiles() == registered
+
+
+def test_dashboard_reads_the_newest_complete_build(spark, tmp_path):
+    from agora.plans.dashboard import dashboard_refresh
+
+    landing, warehouse = tmp_path / "landing", str(tmp_path / "wh")
+    with pytest.raises(FileNotFoundError):
+        dashboard_refresh(spark, warehouse)
+    _write_exports(landing)
+    build.warehouse_build(spark, str(landing), warehouse)
+    shown = dashboard_refresh(spark, warehouse)
+    stored = spark.read.parquet(f"{_current(spark, warehouse)}/metrics/executive_kpis").first()
+    kpis = {r.measure: r.value for r in shown.where("view = 'executive_kpis'").collect()}
+    assert kpis["total_orders"] == stored.total_orders and set(kpis) == set(stored.asDict())
+    newest = _current(spark, warehouse).rsplit("/", 1)[-1]
+    assert all(f"/builds/{newest}/" in f for f in shown.inputFiles())

@@ -133,6 +133,11 @@ def test_training_and_reloaded_bundle_score_identically(spark, tiny, tmp_path):
     again = {r.order_id: r.delay_probability for r in model.delay_batch_scoring(spark, tiny, path).collect()}
     assert first == again and all(0.0 <= p <= 1.0 for p in first.values())
     assert len(first) == spark.read.parquet(f"{tiny}/order_headers.parquet").count()
+    chosen = sorted(first)[:3]
+    ids = spark.createDataFrame([(i,) for i in chosen + chosen[:1] + ["no such order", None]], "order_id string")
+    risks = {r.order_id: r for r in model.score_chosen_orders(spark, tiny, ids, path).collect()}
+    assert {i: risks[i].delay_probability for i in chosen} == {i: first[i] for i in chosen}
+    assert len(risks) == 4 and not risks["no such order"].found and risks["no such order"].risk_label is None
 
 
 def test_model_beats_chance_on_held_out_orders(spark, sf001, tmp_path):

@@ -17,6 +17,7 @@ CASES = [
     ("impute_most_frequent", m.impute_most_frequent, sql.IMPUTE_MOST_FREQUENT),
     ("one_hot_encode", m.one_hot_encode, sql.ONE_HOT_ENCODE),
     ("class_weights", m.class_weights, sql.CLASS_WEIGHTS),
+    ("feature_drift", m.feature_drift, sql.FEATURE_DRIFT),
 ]
 
 

@@ -58,6 +58,12 @@ CASES = [
     ("review_score_by_delay", w.review_score_by_delay, sql.REVIEW_SCORE_BY_DELAY, False),
     ("repeat_customer_rate", w.repeat_customer_rate, sql.REPEAT_CUSTOMER_RATE, False),
     ("delivery_days_by_route", w.delivery_days_by_route, sql.DELIVERY_DAYS_BY_ROUTE, False),
+    ("late_delivery_causes", w.late_delivery_causes, sql.LATE_DELIVERY_CAUSES, False),
+    ("products_bought_together", w.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER, False),
+    ("customer_rfm_scores", w.customer_rfm_scores, sql.CUSTOMER_RFM_SCORES, False),
+    ("seller_history_features", w.seller_history_features, sql.SELLER_HISTORY_FEATURES, False),
+    ("relationship_checks", w.relationship_checks, sql.RELATIONSHIP_CHECKS, False),
+    ("source_profile", w.source_profile, sql.SOURCE_PROFILE, False),
 ]
 
 
