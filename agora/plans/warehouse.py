@@ -205,9 +205,17 @@ def order_lookup(spark: SparkSession, root: str) -> DataFrame:
     return reports.order_lookup(ids, layers.orders)
 
 
-def kpi_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """KPI checks against the order fact."""
+def _with_published_kpis(spark: SparkSession, root: str) -> Layers:
+    """Layers whose order fact and KPIs are the published tables, so checks see what readers see."""
     layers = Layers(spark, root)
+    layers.fact_orders = publish(layers.fact_orders, "gold", "fact_orders")
+    layers.executive_kpis = publish(layers.executive_kpis, "metrics", "executive_kpis")
+    return layers
+
+
+def kpi_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Checks of the published KPIs against the published order fact."""
+    layers = _with_published_kpis(spark, root)
     return quality.kpi_reconciliation(layers.fact_orders, layers.executive_kpis)
 
 
@@ -231,7 +239,7 @@ def grain_check(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Grain checks of the cleaned tables and the order fact, plus KPI reconciliation."""
-    layers = Layers(spark, root)
+    layers = _with_published_kpis(spark, root)
     grains = quality.grain_checks([
         ("clean_orders", layers.orders, ["order_id"]),
         ("clean_customers", layers.customers, ["customer_id"]),
@@ -299,8 +307,6 @@ def cast_failure_report(spark: SparkSession, root: str) -> DataFrame:
     The failing rows are published as ``meta.cast_failures`` first and the
     report is read back from them, so the sources are scanned once.
     """
-    from agora.plans.publish import publish
-
     raw = Layers(spark, root).raw
     names = ("order_headers", "order_items", "order_reviews", "marketing_leads", "closed_deals")
     failures = cleaning.cast_failures({n: getattr(raw, n) for n in names})
