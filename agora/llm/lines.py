@@ -1,19 +1,19 @@
-"""Removing runs of lines that an earlier document already holds.
+"""Removing runs of lines that an earlier place already holds.
 
-Winnowing over line hashes: the window of a line is the shortest stretch from it
-that holds ``min_words`` words, and the least hash of each window is a
-fingerprint. Two runs that are equal and hold ``min_words`` words share a whole
-window, so they are sure to share a fingerprint; a line that is long enough is
-one by itself. Every repeat of a fingerprint is lined up with its first
-occurrence, the match grows line by line in both directions, and the later run
-goes.
+From each line two stretches are taken: the shortest one that begins there and
+holds ``min_words`` words, and the shortest one that ends there. A stretch is
+known by the hash of all its lines, so whoever holds the same hash holds the same
+lines. Every run of ``min_words`` words or more is covered by such stretches
+without a gap: lines near its end, from which no stretch fits any more, are
+covered by those that end there. So all stretches that came before are deleted,
+and with them exactly the repeated runs.
 
 Only DataFrame functions run here: texts are split, hashed and rebuilt inside
 Spark's generated code, and what is shuffled are line hashes.
 
 Defined results: lines count as equal when all their characters are; lines
-without a word neither make nor break a run, and go with a run around them. "First" follows
-(id, text hash, line), NULL ids before others. Every line keeps its first
+without a word neither make nor break a run, and go when the lines around them
+do. "First" follows (id, text hash, line), NULL ids before others. Every line keeps its first
 occurrence. Rows that are equal in id and text count as one document and get the
 same result. NULL texts stay NULL.
 """
@@ -46,35 +46,38 @@ def hashed_lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
         "start": F.sum("words").over(in_order) - F.col("words")})
 
 
-def window_minima(lines: DataFrame, min_words: int) -> DataFrame:
-    """The lines that are the least of a window of ``min_words`` words."""
+def stretches(lines: DataFrame, min_words: int) -> DataFrame:
+    """The shortest stretches of ``min_words`` words from and up to each line: id, text_key, first, last, h1, h2.
+
+    ``first`` and ``last`` hold the place among lines with words and the line.
+    """
+    own, end = F.struct("at", "line"), F.col("start") + F.col("words")
     ahead = Window.partitionBy(*DOC).orderBy("start").rangeBetween(0, min_words - 1)
-    least = F.min(F.struct("h1", "h2", (-F.col("at")).alias("back"))).over(ahead)
-    return lines.select(*DOC, least.alias("least"), F.sum("words").over(ahead).alias("held")) \
-        .where(F.col("held") >= min_words) \
-        .select(*DOC, "least.h1", "least.h2", (-F.col("least.back")).alias("at")).distinct()
-
-
-def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
-    """Runs of lines to delete: id, text_key, first_line, last_line."""
-    prints = window_minima(lines, min_words)
-    firsts = prints.groupBy("h1", "h2").agg(
-        F.min(F.struct(*DOC, "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = prints.join(firsts, ["h1", "h2"]).where(~F.struct(*DOC, "at").eqNullSafe(F.col("first")))
-    matches = found.select(*DOC, F.col("first.id").alias("first_id"), F.col("first.text_key").alias("first_key"),
-                           (F.col("at") - F.col("first.at")).alias("shift")).distinct()
-    own, m = lines.alias("l"), matches.alias("m")
-    aligned = own.join(m, F.col("l.id").eqNullSafe(F.col("m.id")) & (F.col("l.text_key") == F.col("m.text_key"))) \
-        .select("l.*", "m.first_id", "m.first_key", "m.shift", (F.col("l.at") - F.col("m.shift")).alias("first_at"))
-    a, e = aligned.alias("a"), lines.select(*DOC, "at", "h1", "h2").alias("e")
-    equal = a.join(e, F.col("a.first_id").eqNullSafe(F.col("e.id")) & (F.col("a.first_key") == F.col("e.text_key"))
-                   & (F.col("a.first_at") == F.col("e.at")) & (F.col("a.h1") == F.col("e.h1"))
-                   & (F.col("a.h2") == F.col("e.h2"))).select("a.*")
-    pair = [*DOC, "first_id", "first_key", "shift"]
-    run = F.col("at") - F.row_number().over(Window.partitionBy(*pair).orderBy("at"))
-    return equal.withColumn("run", run).groupBy(*pair, "run").agg(
-        F.min("line").alias("first_line"), F.max("line").alias("last_line"), F.sum("words").alias("words")) \
-        .where(F.col("words") >= min_words).select(*DOC, "first_line", "last_line").distinct()
+    behind = Window.partitionBy(*DOC).orderBy("end").rangeBetween(1 - min_words, 0)
+    hashes = F.collect_list(F.struct("h1", "h2"))
+    around = lines.withColumn("end", end).select(
+        *DOC, "words",
+        F.struct(own.alias("first"), F.max(own).over(ahead).alias("last"),
+                 F.sum("words").over(ahead).alias("held"), hashes.over(ahead).alias("hashes")).alias("from"),
+        F.struct(F.min(own).over(behind).alias("first"), own.alias("last"),
+                 F.sum("words").over(behind).alias("held"), hashes.over(behind).alias("hashes")).alias("to"))
+    # A stretch that needs its last line is also the shortest from its first one.
+    also = F.when(F.col("to.held") - F.col("words") >= min_words, F.col("to"))
+    return around.select(*DOC, F.explode(F.array("from", also)).alias("s")).where(F.col("s.held") >= min_words) \
+        .select(*DOC, "s.first", "s.last", F.xxhash64("s.hashes").alias("h1"), F.xxhash64(F.lit(1), "s.hashes").alias("h2"))
+
+
+def repeated_runs(found: DataFrame) -> DataFrame:
+    """Runs of lines to delete, from all stretches: id, text_key, first_line, last_line."""
+    place = F.struct(*DOC, "first.at")
+    firsts = found.groupBy("h1", "h2").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = found.join(firsts, ["h1", "h2"]).where(~place.eqNullSafe(F.col("earliest"))).select(*DOC, "first", "last")
+    in_order = Window.partitionBy(*DOC).orderBy("first", "last")
+    reached = F.max("last.at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("first.at") <= reached + 1, 0).otherwise(1)
+    return later.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_order)) \
+        .groupBy(*DOC, "run").agg(F.min("first.line").alias("first_line"), F.max("last.line").alias("last_line")) \
+        .select(*DOC, "first_line", "last_line")
 
 
 def dedup_lines(documents: DataFrame, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text",
@@ -84,8 +87,8 @@ def dedup_lines(documents: DataFrame, min_words: int = 8, id_col: str = "doc_id"
     Keeps all rows and columns; ``removed_col`` (which replaces a column of that
     name) counts the lines taken from each text.
     """
-    lines = stored(hashed_lines(documents, id_col, text_col), "lines")
-    runs = stored(repeated_runs(lines, min_words).groupBy(*DOC).agg(
+    found = stored(stretches(hashed_lines(documents, id_col, text_col), min_words), "stretches")
+    runs = stored(repeated_runs(found).groupBy(*DOC).agg(
         F.collect_list(F.struct("first_line", "last_line")).alias("runs")), "line-runs")
     rows = runs.agg(F.sum(F.size("runs"))).first()[0] or 0
     d, r = documents.alias("d"), sized_broadcast(runs, rows).alias("r")

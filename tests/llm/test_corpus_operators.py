@@ -92,6 +92,27 @@ def test_lines_keep_first_occurrence(documents, nothing):
     assert dedup_lines(nothing).count() == 0
 
 
+def test_repeated_runs_of_short_lines_match_brute_force(spark):
+    """Made-up menus that share entries, so that most lines first occur outside of the run that repeats."""
+    draw = random.Random(11)
+    entries = ["Home", "About us", "Contact", "Terms of use", "Help and support", "News", "one line of eight words is a run"]
+    menus = [draw.choices(entries, k=draw.randint(3, 9)) for _ in range(12)]
+    texts = [[line for _ in range(3) for line in [*draw.choice(menus), *words(draw.randrange(10 ** 6), 2)]] for _ in range(60)]
+    seen: set[tuple] = set()
+    expected = {}
+    for key, lines in enumerate(texts):
+        gone = set()
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                run = tuple(lines[i:j])
+                if sum(len(line.split()) for line in run) >= 8:
+                    gone |= set(range(i, j)) if run in seen else set()
+                    seen.add(run)
+        expected[key] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    table = spark.createDataFrame([(k, "\n".join(lines)) for k, lines in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in dedup_lines(table.repartition(3)).collect()} == expected
+
+
 def test_repeated_strings_match_brute_force(documents, nothing):
     length = 100
     texts = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
