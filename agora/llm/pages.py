@@ -39,14 +39,21 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 # Elements that never hold the article's text.
 ASIDE = frozenset("nav footer aside form menu button dialog head fieldset".split())
 MAIN = frozenset(("article", "main"))
+# Elements that hold an article; their names tell about the page ("no-sidebar") and never make them an aside.
+HOLDERS = MAIN | {"html", "body"}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose end tag may be left out, and which therefore open no region.
 LOOSE = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
-# Words in class, id and role attributes that name what surrounds an article.
+# Whole names in class, id and role attributes that stand for what surrounds an article.
 SIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer menu nav navbar navigation newsletter notice notices pagination popup promo related reply "
-    "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+    "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper comment-form comment-list comment-respond comments-area "
+    "comments-section cookie-banner cookie-consent cookie-notice footer-widgets left-sidebar main-menu main-nav "
+    "main-navigation nav-links nav-menu newsletter-signup page-footer post-navigation related-articles related-posts "
+    "right-sidebar share-buttons sidebar-left sidebar-right site-footer site-navigation social-links social-share "
+    "widget-area".split())
 # Frequent words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from in is it of on or that the this to was with "
@@ -121,8 +128,9 @@ def blocks_of(page: str) -> list[Block]:
             if name in MAIN:
                 sections += 1
                 section = sections
-            called = {w for m in NAMING.finditer(tag[4]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-            aside = aside or name in ASIDE or name == "header" and not section or bool(called & SIDE_NAMES)
+            called = {w for m in NAMING.finditer(tag[4]) for w in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
+            aside = aside or name in ASIDE or name == "header" and not section \
+                or name not in HOLDERS and bool(called & SIDE_NAMES)
             if name not in INLINE and name not in LOOSE:
                 regions.append((name, section, aside))
             elif aside and not (regions and regions[-1][2]):

@@ -168,6 +168,17 @@ def test_page_text(spark):
     assert [(r.page_id, r.n_chars) for r in page_texts(table).orderBy("page_id").collect()] == [(1, 25), (2, 0)]
 
 
+def test_page_names_do_not_hide_the_article():
+    """Made-up pages whose class names only mention what surrounds an article."""
+    text = "This is the text of the article and it is all that a reader of the page wants."
+    side = "<div class='%s'><p>The rest of the page is here and it is not for the reader.</div>"
+    for page in (f"<html class='widget'><body class='no-sidebar social'><p>{text}</p>{side % 'sidebar'}</body></html>",
+                 f"<body><article class='post comments-open'><p>{text}</p>{side % 'comments'}</article></body>",
+                 f"<main id='comments'><p>{text}</p>{side % 'x comments-area'}</main>",
+                 f"<div class='has-social-share ad-free'><p>{text}</p></div>{side % 'related_posts'}"):
+        assert main_text(page) == text
+
+
 def test_quality_on_held_out_labels(spark):
     """Made-up good prose and made-up junk; half of the labels are withheld."""
     vocabulary = words(0, 300)
