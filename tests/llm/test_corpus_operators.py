@@ -142,6 +142,20 @@ def test_benchmark_passages_are_found_with_changes(spark, documents, nothing):
     assert find_passages(nothing, benchmark).count() == 0 and find_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_paraphrases_are_found(spark):
+    """Made-up items of which a document keeps the last sentence and three words in five."""
+    items, texts = [], []
+    for i in range(20):
+        passage = words(100 + i, 34)
+        items.append((i, " ".join(passage[:26]) + ". " + " ".join(passage[26:])))
+        other = words(200 + i, 13)
+        reworded = [other[k // 2] if k % 2 else w for k, w in enumerate(passage[:26])] + passage[26:]
+        texts.append((i, " ".join([*words(300 + i, 60), *reworded, *words(400 + i, 60)])))
+    found = find_passages(spark.createDataFrame(texts, "doc_id long, text string"),
+                          spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.id, r.item) for r in found.collect()} == {(i, i) for i in range(20)}
+
+
 def test_top_k_matches_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(300, 8)).round(2)
