@@ -142,6 +142,16 @@ def test_benchmark_passages_are_found_with_changes(spark, documents, nothing):
     assert find_passages(nothing, benchmark).count() == 0 and find_passages(documents, benchmark.limit(0)).count() == 0
 
 
+def test_excerpts_of_long_benchmark_items_are_found(spark):
+    """Excerpts of made-up items, from the middle, where two passages of full length would meet."""
+    items = {1: words(51, 128), 2: words(52, 300)}
+    texts = [(1, 29, 99), (2, 25, 95), (2, 115, 185)]
+    rows = [(k, " ".join([*words(60 + k, 80), *items[item][at:end], *words(70 + k, 80)])) for k, (item, at, end) in enumerate(texts)]
+    found = find_passages(spark.createDataFrame(rows, "doc_id long, text string"),
+                          spark.createDataFrame([(k, " ".join(w)) for k, w in items.items()], "item_id long, text string"))
+    assert sorted((r.id, r.item) for r in found.collect()) == [(0, 1), (1, 2), (2, 2)]
+
+
 def test_benchmark_paraphrases_are_found(spark):
     """Made-up items of which a document keeps the last sentence and three words in five."""
     items, texts = [], []
