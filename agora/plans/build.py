@@ -26,19 +26,19 @@ from pyspark.sql import functions as F
 from agora.plans.layers import PUBLISHED_TABLES, Layers
 from agora.plans.publish import CLUSTER_BY, latest_complete, mark_complete, register, run_id
 from agora.sources import files
+from agora.sources.tables import SOURCE_TABLES
 
 # Silver tables the layered build writes bucketed, and their bucket column.
 BUCKETED = {"clean_orders": "order_id", "clean_order_items": "order_id", "clean_payments": "order_id",
             "clean_reviews": "order_id", "clean_customers": "customer_id"}
 
+# Where a build notes how many buckets its bucketed tables have.
+LAYOUT = "_layout"
+
 MANIFEST_SCHEMA = ("source_file string, table_name string, row_count long, size_bytes long, "
                    "sha256 string, ingested_at timestamp")
 
 
-def _register(spark: SparkSession, layer: str, table: str, path: str) -> None:
-    register(spark, layer, table, path)
-
-
 def bronze_ingest(spark: SparkSession, landing_root: str, bronze_root: str) -> DataFrame:
     """Land every raw export as Parquet (all text) in ``bronze``, and write the manifest.
 
@@ -50,9 +50,9 @@ def bronze_ingest(spark: SparkSession, landing_root: str, bronze_root: str) -> D
     return land_exports(spark, landing_root, f"{bronze_root.rstrip('/')}/{run_id()}")
 
 
-def land_exports(spark: SparkSession, landing_root: str, run: str) -> DataFrame:
-    """Land the exports into the fresh folder ``run``; register them and the manifest."""
-    located = files.locate_exports(spark, landing_root)
+def write_exports(spark: SparkSession, landing_root: str, run: str, tables: tuple = SOURCE_TABLES) -> DataFrame:
+    """Write the named exports as Parquet into the fresh folder ``run``, with their manifest."""
+    located = files.locate_exports(spark, landing_root, tables)
     for table, path in located.items():
         files.read_export(spark, path, table).write.mode("errorifexists").parquet(f"{run}/{table}")
     counts = row_counts(spark, {(files.file_name(t), t): f"{run}/{t}" for t in located},
@@ -65,12 +65,18 @@ def land_exports(spark: SparkSession, landing_root: str, run: str) -> DataFrame:
         F.lit(ingested_at).cast("timestamp").alias("ingested_at"))
     target = f"{run}/_manifest"
     manifest.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def land_exports(spark: SparkSession, landing_root: str, run: str) -> DataFrame:
+    """Land all exports into the fresh folder ``run``; register them and the manifest."""
+    manifest = write_exports(spark, landing_root, run)
     # Readers switch to the new landing only once every table and the manifest are written.
-    for table in located:
-        _register(spark, "bronze", table, f"{run}/{table}")
-    _register(spark, "meta", "ingestion_manifest", target)
+    for table in SOURCE_TABLES:
+        register(spark, "bronze", table, f"{run}/{table}")
+    register(spark, "meta", "ingestion_manifest", f"{run}/_manifest")
     mark_complete(spark, run)
-    return spark.read.parquet(target)
+    return manifest
 
 
 def row_counts(spark: SparkSession, tables: dict, key_names: tuple[str, str]) -> DataFrame:
@@ -81,7 +87,7 @@ def row_counts(spark: SparkSession, tables: dict, key_names: tuple[str, str]) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-class _BronzeSources:
+class BronzeSources:
     """Source access over the landed bronze tables (all text)."""
 
     def __init__(self, spark: SparkSession, bronze_root: str):
@@ -93,50 +99,81 @@ class _BronzeSources:
         return self.spark.read.parquet(f"{self.root}/{name}")
 
 
+class BuildWriter:
+    """Writes the tables of one build; readers see none of them before ``switch``."""
+
+    def __init__(self, spark: SparkSession, warehouse_root: str, buckets: int):
+        self.spark, self.buckets = spark, buckets
+        self.folder = f"{warehouse_root.rstrip('/')}/builds/{run_id()}"
+        self.staging = f"build_{self.folder.rsplit('/', 1)[-1].replace('-', '_').lower()}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.staging}")
+        self.tables: dict[tuple[str, str], DataFrame] = {}
+
+    def write(self, layer: str, name: str, table: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+        """Write one table and read it back.
+
+        ``kept`` are rows of an earlier build of the table; if it is bucketed,
+        they lie in their buckets already and are not shuffled again.
+        """
+        path = f"{self.folder}/{layer}/{name}"
+        if name in BUCKETED:
+            # Bucketed on their join key, so the fact's rollups and joins read
+            # them without a shuffle. Repartitioning on it first gives one file per bucket.
+            key = BUCKETED[name]
+            for rows in ([] if kept is None else [kept]) + [table.repartition(self.buckets, key)]:
+                (rows.write.mode("append").bucketBy(self.buckets, key).sortBy(key)
+                 .option("path", path).saveAsTable(f"{self.staging}.{name}"))
+            written = self.spark.table(f"{self.staging}.{name}")
+        else:
+            rows = table if kept is None else kept.unionByName(table)
+            if name in CLUSTER_BY:
+                rows = rows.sortWithinPartitions(CLUSTER_BY[name])
+            rows.write.mode("errorifexists").parquet(path)
+            written = self.spark.read.parquet(path)
+        self.tables[(layer, name)] = written
+        return written
+
+    def earlier(self, build: str, layer: str, name: str) -> DataFrame:
+        """A table of another finished build, with its buckets."""
+        path = f"{build}/{layer}/{name}"
+        rows = self.spark.read.parquet(path)
+        if name not in BUCKETED:
+            return rows
+        register(self.spark, self.staging, f"earlier_{name}", path, (BUCKETED[name], bucket_count(self.spark, build), rows.schema))
+        return self.spark.table(f"{self.staging}.earlier_{name}")
+
+    def switch(self) -> DataFrame:
+        """Count all tables, point readers to them and mark the build complete: layer, table_name, row_count."""
+        counts = row_counts(self.spark, self.tables, ("layer", "table_name")).collect()
+        self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("errorifexists").json(
+            f"{self.folder}/{LAYOUT}")
+        for (layer, name), table in self.tables.items():
+            bucketing = (BUCKETED[name], self.buckets, table.schema) if name in BUCKETED else None
+            register(self.spark, layer, name, f"{self.folder}/{layer}/{name}", bucketing)
+        # The staging entries this run created are external tables: dropping them
+        # removes catalog entries only; the files now back the layer tables.
+        self.spark.sql(f"DROP DATABASE IF EXISTS {self.staging} CASCADE")
+        mark_complete(self.spark, self.folder)
+        return self.spark.createDataFrame([tuple(r) for r in counts], "layer string, table_name string, row_count long")
+
+
+def bucket_count(spark: SparkSession, build: str) -> int:
+    """Number of buckets of a finished build's bucketed tables."""
+    return spark.read.schema("buckets int").json(f"{build}/{LAYOUT}").first()["buckets"]
+
+
 def warehouse_build(spark: SparkSession, landing_root: str, warehouse_root: str) -> DataFrame:
     """Build every layer from the raw exports; (layer, table_name, row_count) per published table.
 
     Each table is written once and read back for the tables built on it, so
     the facts are computed from materialised silver tables, not re-derived.
     """
-    build = f"{warehouse_root.rstrip('/')}/builds/{run_id()}"
-    land_exports(spark, landing_root, f"{build}/bronze")
-    layers = Layers(spark, raw=_BronzeSources(spark, f"{build}/bronze"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staging = f"build_{build.rsplit('/', 1)[-1].replace('-', '_').lower()}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {staging}")
-    written, bucketing, reread_tables = {}, {}, {}
-    for layer, table_name, attribute in PUBLISHED_TABLES:
-        path = f"{build}/{layer}/{table_name}"
-        table = getattr(layers, attribute)
-        if table_name in CLUSTER_BY:
-            table = table.sortWithinPartitions(CLUSTER_BY[table_name])
-        if table_name in BUCKETED:
-            # Bucketed on their join key, so the fact's rollups and joins read
-            # them without a shuffle.
-            key = BUCKETED[table_name]
-            # Repartitioning on the key first gives one file per bucket.
-            (table.repartition(buckets, key).write.mode("errorifexists").bucketBy(buckets, key)
-             .sortBy(key).option("path", path).saveAsTable(f"{staging}.{table_name}"))
-            reread = spark.table(f"{staging}.{table_name}")
-            bucketing[(layer, table_name)] = (key, buckets, reread.schema)
-        else:
-            table.write.mode("errorifexists").parquet(path)
-            reread = spark.read.parquet(path)
-        written[(layer, table_name)] = path
-        reread_tables[(layer, table_name)] = reread
-        # Later layers read the materialised table back.
-        layers.__dict__[attribute] = reread
-        layers.materialized.add(attribute)
-    counts = row_counts(spark, reread_tables, ("layer", "table_name")).collect()
-    # Switch readers to the complete build only now.
-    for (layer, table), path in written.items():
-        register(spark, layer, table, path, bucketing.get((layer, table)))
-    # The staging entries this run created are external tables: dropping them
-    # removes catalog entries only; the files now back the layer tables.
-    spark.sql(f"DROP DATABASE IF EXISTS {staging} CASCADE")
-    mark_complete(spark, build)
-    return spark.createDataFrame([tuple(r) for r in counts], "layer string, table_name string, row_count long")
+    writer = BuildWriter(spark, warehouse_root, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    land_exports(spark, landing_root, f"{writer.folder}/bronze")
+    layers = Layers(spark, raw=BronzeSources(spark, f"{writer.folder}/bronze"))
+    for layer, name, attribute in PUBLISHED_TABLES:
+        layers.use_stored(attribute, writer.write(layer, name, getattr(layers, attribute)))
+    return writer.switch()
 
 
 def current_build(spark: SparkSession, warehouse_root: str) -> str | None:

@@ -23,6 +23,11 @@ class Layers:
         self.raw = raw if raw is not None else Sources(spark, root)
         self.materialized: set[str] = set()
 
+    def use_stored(self, attribute: str, table: DataFrame) -> None:
+        """Let later tables read ``table``, which is written, instead of deriving it again."""
+        self.__dict__[attribute] = table
+        self.materialized.add(attribute)
+
     # silver
     @cached_property
     def customers(self) -> DataFrame:
@@ -140,6 +145,5 @@ def stored_layers(spark: SparkSession, build: str, *attributes: str) -> Layers:
     layers = Layers(spark, build)
     for layer, table, attribute in PUBLISHED_TABLES:
         if attribute in attributes:
-            layers.__dict__[attribute] = spark.read.parquet(f"{build}/{layer}/{table}")
-            layers.materialized.add(attribute)
+            layers.use_stored(attribute, spark.read.parquet(f"{build}/{layer}/{table}"))
     return layers
