@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.model import features as feats
-from agora.model import drift, preparation, training
+from agora.model import drift, evaluation, preparation, training
 from agora.operators.reports import requested_order_id
 from agora.plans.layers import Layers
 from agora.plans.publish import fresh_version
@@ -117,12 +117,36 @@ def delay_model_training(spark: SparkSession, root: str, bundle_path: str | None
     """
     path = bundle_path or default_bundle_path(spark, root)
     bundle, metrics = training.train_and_evaluate(_split_columns(spark, root, "target", *feats.FEATURES), params)
-    bundle.save(path)
     run_id = uuid.uuid4().hex
+    bundle.extra["run_id"] = run_id
+    bundle.save(path)
     runs = training.record_run(metrics, f"{path}/runs", run_name, run_id)
     return runs.where(F.col("run_id") == run_id).drop("run_id", "run_name", "split_name")
 
 
+def delay_model_monitoring(spark: SparkSession, root: str, bundle_path: str | None = None) -> DataFrame:
+    """The saved model's recorded evaluation, and its quality in every month since then.
+
+    Columns: period ('evaluation' or 'YYYY-MM'), orders, delay_rate, roc_auc, pr_auc,
+    precision, recall, f1, threshold. Months cover the test split only, so the model is
+    never judged on orders that it was fitted or tuned on. Nothing is fitted; without a
+    saved model or its run record the job fails.
+    """
+    path = bundle_path or default_bundle_path(spark, root)
+    bundle = training.Bundle.load(spark, path)
+    run = training.read_runs(spark, f"{path}/runs").where(F.col("run_id") == bundle.extra.get("run_id"))
+    if run.isEmpty():
+        raise FileNotFoundError(f"no run record of the newest model below {path}")
+    measures = ["roc_auc", "pr_auc", "precision", "recall", "f1", "threshold"]
+    recorded = run.select(F.lit("evaluation").alias("period"), F.col("test_rows").alias("orders"),
+                          F.col("test_delay_rate").alias("delay_rate"), *measures)
+    unseen = split_rows(spark, root).where(F.col("split") == "test")
+    scored = written_once(bundle.model.transform(unseen).select(
+        F.date_format("order_purchase_ts", "yyyy-MM").alias("period"), F.col("target").alias("label"),
+        training.late_probability().alias("p")), "monitored-scores")
+    return recorded.unionByName(evaluation.metrics_by_group(scored, "period", bundle.threshold))
+
+
 class _OrdersOf:
     """Sources in which the order-keyed tables hold the chosen orders only."""
 
