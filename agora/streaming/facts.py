@@ -5,19 +5,22 @@ payments, reviews) is handled in ``foreachBatch``:
 
 1. *Land*: the batch's raw rows are appended, in one write, to a landing
    table partitioned by source (its columns are the union of the sources'
-   columns), tagged with an order bucket (``pmod(xxhash64(order_id),
-   buckets)``) and sorted by it, so Parquet row-group statistics skip other
-   buckets on read. They are written under the batch id, so a replayed batch
-   overwrites its own rows instead of doubling them. Children that arrive
-   before their order simply wait in the landing table.
-2. *Recompute*: the buckets touched by the batch are rebuilt from all landed
-   rows of those buckets with the same cleaning and fact operators as the
-   batch warehouse, and replace only those bucket partitions of the fact
-   table (dynamic partition overwrite) — an upsert by ``order_id``.
-3. *Refresh months* (optional): the purchase months of the rebuilt orders are
+   columns), tagged with a bucket (``pmod(xxhash64(key), buckets)``) and sorted
+   by it, so Parquet row-group statistics skip other buckets on read. A replayed
+   batch is not landed twice. Children that arrive before their order simply
+   wait in the landing table.
+2. *Append versions*: the orders that the batch concerns, and no others, are
+   computed from their landed rows with the same cleaning and fact operators as
+   the batch warehouse, and appended as a new version of each. Readers take the
+   latest version of every order (``read_fact``), which makes this an upsert by
+   ``order_id``: a batch with one order writes one row, whatever the history.
+3. *Refresh months* (optional): the purchase months of these orders are
    recomputed from the fact table and replace only those month partitions of
    the monthly table, so late-arriving old orders update their own month.
 
+``compact_fact`` folds all versions into one base table. It runs apart from the
+stream, as often as reading should stay fast, and deletes nothing.
+
 Progress lives in the stream checkpoint; every step is idempotent, so a
 restart after a stop resumes without loss or double counting.
 """
@@ -27,18 +30,28 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from agora.operators import cleaning, facts, metrics
-from agora.plans.publish import COMPLETE_MARKER, mark_complete
+from agora.plans.publish import COMPLETE_MARKER, latest_complete, mark_complete, run_id
 
 # Streamed sources and the key that places their rows in an order bucket.
 ORDER_SOURCES = ("order_headers", "order_items", "order_payments", "order_reviews")
 SOURCES = ORDER_SOURCES + ("customers",)
 
+# Parts of the fact table: versions of orders by batch, and compacted tables.
+VERSIONS, BASE = "versions", "base"
+FACT_SCHEMA = (
+    "order_id string, customer_id string, customer_unique_id string, customer_city string, customer_state string, "
+    "order_status string, order_purchase_ts timestamp_ntz, order_approved_ts timestamp_ntz, "
+    "order_delivered_carrier_ts timestamp_ntz, order_delivered_customer_ts timestamp_ntz, "
+    "order_estimated_delivery_ts timestamp_ntz, item_count long, product_count long, seller_count long, "
+    "item_gmv double, freight_value double, payment_value double, payment_count long, max_installments int, "
+    "review_score double, delivery_time_days long, delivery_delay_days long, is_delayed boolean")
+
 
 def bucket_of_column(col, buckets: int):
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
@@ -52,7 +65,7 @@ class OrderFactStream:
     """Maintain the order fact (and optionally monthly sales) from five streams."""
 
     def __init__(self, spark: SparkSession, state_root: str, fact_path: str,
-                 monthly_path: str | None = None, buckets: int = 64):
+                 monthly_path: str | None = None, buckets: int = 1024):
         self.spark = spark
         self.landed = f"{state_root.rstrip('/')}/landed"
         self.fact_path = fact_path
@@ -91,11 +104,10 @@ class OrderFactStream:
                 .select("source", "r.*").withColumn("bucket", bucket_of_column(key, self.buckets))
                 .persist())
         try:
-            touched = self._land(rows, batch_id)
-            if touched:
-                months = self._rebuild(touched, rows)
-                if self.monthly_path and months:
-                    self._refresh_months(months)
+            self._land(rows, batch_id)
+            months = self._append_versions(rows, batch_id)
+            if self.monthly_path and months:
+                self._refresh_months(months)
         finally:
             rows.unpersist()
 
@@ -117,8 +129,8 @@ class OrderFactStream:
         landed = self.spark.read.schema(schema).option("basePath", self.landed).parquet(*paths)
         return landed.where(F.col("source") == name).select(*self.schemas[name].names, "bucket")
 
-    def _land(self, rows: DataFrame, batch_id: int) -> list[int]:
-        """Land the batch's rows (one write for all sources); return touched buckets.
+    def _land(self, rows: DataFrame, batch_id: int) -> None:
+        """Land the batch's rows, in one write for all sources.
 
         A replayed batch whose earlier attempt finished is not landed again;
         an unfinished attempt is left aside and a new one is written.
@@ -129,42 +141,43 @@ class OrderFactStream:
             (rows.sortWithinPartitions("source", "bucket").write.mode("errorifexists")
              .partitionBy("source").parquet(attempt))
             mark_complete(self.spark, attempt)
-        order_buckets = rows.where(F.col("source") != "customers").select("bucket")
-        # Orders whose customer row arrived in this batch.
-        new_customers = rows.where(F.col("source") == "customers").select("customer_id")
-        customer_buckets = self._landed("order_headers").join(new_customers, "customer_id", "left_semi") \
-            .select(bucket_of("order_id", self.buckets).alias("bucket"))
-        # At most ``buckets`` distinct values.
-        return sorted(r["bucket"] for r in order_buckets.unionByName(customer_buckets).distinct().collect())
 
-    def _rebuild(self, buckets: list[int], rows: DataFrame) -> list:
-        """Recompute the fact rows of the touched buckets.
+    def _landed_of(self, name: str, keys: DataFrame, key: str) -> DataFrame:
+        """Landed rows of one source whose ``key`` is in ``keys``; other buckets are skipped."""
+        # At most ``buckets`` distinct values.
+        buckets = [r["bucket"] for r in keys.select(bucket_of(key, self.buckets).alias("bucket")).distinct().collect()]
+        return self._landed(name).where(F.col("bucket").isin(buckets)).drop("bucket").join(keys, key, "left_semi") \
+            .select(*self.schemas[name].names)
+
+    def _append_versions(self, rows: DataFrame, batch_id: int) -> list:
+        """Write the new version of every order that the batch concerns; return their purchase months."""
+        of_customer = F.col("source") == "customers"
+        changed = rows.where(~of_customer).select("order_id")
+        new_customers = rows.where(of_customer).select("customer_id")
+        if not new_customers.isEmpty():
+            # Orders whose customer row arrived only now.
+            changed = changed.unionByName(
+                self._landed("order_headers").join(new_customers, "customer_id", "left_semi").select("order_id"))
+        changed = changed.where(F.col("order_id").isNotNull()).distinct().persist()
 
-        Returns the purchase months of the orders that ``rows`` of the batch concern;
-        the other orders of a bucket come out as they were.
-        """
         def landed(name):
-            return self._landed(name).where(F.col("bucket").isin(buckets)).drop("bucket")
+            return self._landed_of(name, changed, "order_id")
 
-        orders = cleaning.clean_orders(landed("order_headers"))
-        needed = orders.select("customer_id").distinct()
+        orders = cleaning.clean_orders(landed("order_headers")).persist()
         customers = cleaning.clean_customers(
-            self._landed("customers").drop("bucket").join(needed, "customer_id", "left_semi"))
-        fact = facts.fact_orders(orders, customers, cleaning.clean_order_items(landed("order_items")),
-                                 cleaning.clean_payments(landed("order_payments")),
-                                 cleaning.clean_reviews(landed("order_reviews")))
-        rebuilt = fact.withColumn("bucket", bucket_of("order_id", self.buckets)).persist()
+            self._landed_of("customers", orders.where("customer_id IS NOT NULL").select("customer_id").distinct(), "customer_id"))
+        versions = facts.fact_orders(orders, customers, cleaning.clean_order_items(landed("order_items")),
+                                     cleaning.clean_payments(landed("order_payments")),
+                                     cleaning.clean_reviews(landed("order_reviews")))
         try:
-            (rebuilt.sortWithinPartitions("bucket", "order_purchase_ts").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.fact_path))
-            of_customer = F.col("source") == "customers"
-            changed = rebuilt.join(rows.where(~of_customer).select("order_id"), "order_id", "left_semi").unionByName(
-                rebuilt.join(rows.where(of_customer).select("customer_id"), "customer_id", "left_semi"))
-            months = [r["m"] for r in changed.where(F.col("order_purchase_ts").isNotNull())
-                      .select(metrics.purchase_month().alias("m")).distinct().collect()]
+            # A replay writes the same versions once more, and readers take one of them.
+            (versions.sortWithinPartitions("order_purchase_ts").write.mode("errorifexists")
+             .parquet(f"{self.fact_path}/{VERSIONS}/batch={batch_id}/attempt={uuid.uuid4().hex}"))
+            return [r["m"] for r in orders.where(F.col("order_purchase_ts").isNotNull())
+                    .select(metrics.purchase_month().alias("m")).distinct().collect()]
         finally:
-            rebuilt.unpersist()
-        return months
+            orders.unpersist()
+            changed.unpersist()
 
     def _refresh_months(self, months: list) -> None:
         """Recompute the touched months from the fact and replace their partitions.
@@ -176,15 +189,50 @@ class OrderFactStream:
         in_months = reduce(lambda a, b: a | b, [
             (ts >= F.lit(m).cast("timestamp_ntz")) & (ts < F.add_months(F.lit(m), 1).cast("timestamp_ntz"))
             for m in months])
-        touched = read_fact(self.spark, self.fact_path).where(in_months)
+        touched = read_fact(self.spark, self.fact_path, in_months)
         (metrics.monthly_sales(touched).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("purchase_month")
          .parquet(self.monthly_path))
 
 
-def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The maintained order fact, in published column order."""
-    return spark.read.parquet(fact_path).select(*facts.FACT_ORDER_COLUMNS)
+def _newest_base(spark: SparkSession, fact_path: str) -> tuple[str | None, int]:
+    """The last compacted table and the last batch in it."""
+    base = latest_complete(spark, f"{fact_path}/{BASE}")
+    return base, -1 if base is None else int(base.rsplit("-through-", 1)[1])
+
+
+def read_fact(spark: SparkSession, fact_path: str, which: Column | None = None) -> DataFrame:
+    """The latest version of every order, in published column order.
+
+    ``which`` picks orders by columns that no later version changes, such as the
+    purchase time; it reaches the files.
+    """
+    base, through = _newest_base(spark, fact_path)
+    which = F.lit(True) if which is None else which
+    versions = spark.read.schema(f"{FACT_SCHEMA}, batch long, attempt string").parquet(f"{fact_path}/{VERSIONS}") \
+        .where((F.col("batch") > through) & which)
+    latest = versions.groupBy("order_id").agg(F.max_by(F.struct(*facts.FACT_ORDER_COLUMNS), "batch").alias("row")).select("row.*")
+    if base is None:
+        return latest
+    return spark.read.schema(FACT_SCHEMA).parquet(base).where(which).join(latest, "order_id", "left_anti") \
+        .select(*facts.FACT_ORDER_COLUMNS).unionByName(latest)
+
+
+def compact_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """Fold all versions so far into a new base table, and return it.
+
+    The stream may go on meanwhile: batches that it adds are read on top of the base.
+    """
+    _, through = _newest_base(spark, fact_path)
+    versions = spark.read.schema(f"{FACT_SCHEMA}, batch long, attempt string").parquet(f"{fact_path}/{VERSIONS}")
+    # The last batch may still be in the middle of its write.
+    last = versions.agg(F.max("batch")).first()[0]
+    done = max(through, -1 if last is None else last - 1)
+    fact = read_fact(spark, fact_path)
+    target = f"{fact_path}/{BASE}/{run_id()}-through-{done}"
+    fact.sortWithinPartitions("order_purchase_ts").write.mode("errorifexists").parquet(target)
+    mark_complete(spark, target)
+    return spark.read.schema(FACT_SCHEMA).parquet(target)
 
 
 MONTHLY_COLUMNS = ("purchase_month", "orders", "customers", "gmv", "payments", "avg_order_gmv",

@@ -73,13 +73,20 @@ def test_fact_and_months_stream_equal_batch(spark):
         parts = spark.read.parquet(f"{root}/monthly").select("purchase_month", F.input_file_name().alias("file"))
         return {str(r.purchase_month): r.file for r in parts.collect()}
 
-    # One more payment, for the order of February: the other months keep their files.
+    # One more payment, for the order of February: only that order is written, and the other months keep their files.
     before = month_files()
+    compacted = stream_facts.compact_fact(spark, f"{root}/fact")
+    assert compacted.exceptAll(batch_fact).count() == 0 and compacted.count() == 3
     late = spark.createDataFrame([("o2", 1, "boleto", 1, 7.25)], SOURCE_SCHEMAS["order_payments"])
     late.coalesce(1).write.parquet(f"{root}/order_payments/003")
     again = stream_facts.OrderFactStream(spark, f"{root}/state", f"{root}/fact", f"{root}/monthly", buckets=4)
     again.start({t: _stream(spark, root, t) for t in stream_facts.SOURCES}, f"{root}/checkpoint").awaitTermination()
     after = month_files()
+    versions = spark.read.parquet(f"{root}/fact/versions")
+    last = versions.agg(F.max("batch")).first()[0]
+    assert [r.order_id for r in versions.where(F.col("batch") == last).collect()] == ["o2"]
+    updated = {r.order_id: r.payment_value for r in stream_facts.read_fact(spark, f"{root}/fact").collect()}
+    assert updated == {"o1": 20.5, "o2": 7.25, "o3": 20.0}
     assert {m for m in before if before[m] != after[m]} == {"2024-02-01"} and before.keys() == after.keys()
     assert stream_facts.read_monthly(spark, f"{root}/monthly").where("purchase_month = '2024-02-01'").first().payments == 7.25
 
