@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -42,8 +43,11 @@ MAIN = frozenset(("article", "main"))
 # Elements that hold an article; their names tell about the page ("no-sidebar") and never make them an aside.
 HOLDERS = MAIN | {"html", "body"}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose end tag may be left out, and which therefore open no region.
-LOOSE = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
+# Elements whose end tag may be left out: a start tag named here ends the open ones behind it. Any block ends a "p".
+ENDS = {"li": {"li"}, "option": {"option"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
+        "tr": {"td", "th", "tr"}} | dict.fromkeys(("thead", "tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody", "tfoot"})
+LOOSE = frozenset(ENDS) | {"p"}
+HREF = re.compile(r"(?:^|\s)href\s*=", re.I)
 # Whole names in class, id and role attributes that stand for what surrounds an article.
 SIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -76,13 +80,22 @@ class Block:
     aside: bool
 
 
+def _is_aside(name: str, attributes: str, section: int) -> bool:
+    """Whether an element stands beside the article, by its name and what it is called."""
+    if name in ASIDE or name == "header" and not section:
+        return True
+    called = {w for m in NAMING.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
+    return name not in HOLDERS and bool(called & SIDE_NAMES)
+
+
 def blocks_of(page: str) -> list[Block]:
     """The blocks of a page in order."""
     blocks: list[Block] = []
     regions: list[tuple[str, int, bool]] = []  # open elements: name, section, aside
+    open_names: Counter[str] = Counter()
     pieces: list[str] = []
     sections = linked = 0
-    in_link = False
+    link: int | None = None  # blocks that began inside the open link
 
     def close() -> None:
         nonlocal linked
@@ -95,11 +108,17 @@ def blocks_of(page: str) -> list[Block]:
 
     def add(text: str) -> None:
         nonlocal linked
+        if regions and regions[-1][0] in INLINE:  # an aside within a line
+            return
         text = html.unescape(text)
         pieces.append(text)
-        if in_link:
+        if link is not None:
             linked += len("".join(text.split()))
 
+    def leave(depth: int) -> None:
+        open_names.subtract(name for name, *_ in regions[depth:])
+        del regions[depth:]
+
     at = 0
     for tag in MARKUP.finditer(page):
         if tag.start() > at:
@@ -110,31 +129,41 @@ def blocks_of(page: str) -> list[Block]:
                 close()
             continue
         name, ends = tag[3].lower(), bool(tag[2])
+        inline = name in INLINE
         if name == "br":
             pieces.append(" ")
-        elif name not in INLINE:
+        elif not inline:
             close()
+            if link is not None and name not in VOID:
+                # A link that was never closed ends with the block around it.
+                link = link + 1 if not ends else link - 1 if link else None
         if name == "a":
-            in_link = not ends
-        if name in VOID or name in LOOSE and not tag[4]:
+            link = 0 if not ends and HREF.search(tag[4]) else None
+        if name in VOID:
             continue
+        if not inline and (ends or name in LOOSE):
+            while regions and regions[-1][0] in INLINE:
+                leave(len(regions) - 1)
         if ends:
-            for depth in range(len(regions) - 1, -1, -1):
-                if regions[depth][0] == name:
-                    del regions[depth:]
-                    break
-        elif name not in INLINE or tag[4]:
-            section, aside = regions[-1][1:] if regions else (0, False)
-            if name in MAIN:
-                sections += 1
-                section = sections
-            called = {w for m in NAMING.finditer(tag[4]) for w in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
-            aside = aside or name in ASIDE or name == "header" and not section \
-                or name not in HOLDERS and bool(called & SIDE_NAMES)
-            if name not in INLINE and name not in LOOSE:
-                regions.append((name, section, aside))
-            elif aside and not (regions and regions[-1][2]):
-                regions.append((name, section, aside))
+            depth = len(regions) - 1 if open_names[name] else -1
+            while depth >= 0 and regions[depth][0] != name:
+                # The end of a list item or cell reaches no further than its list or table.
+                depth = -1 if name in LOOSE and regions[depth][0] not in LOOSE else depth - 1
+            if depth >= 0:
+                leave(depth)
+            continue
+        while not inline and regions and (regions[-1][0] == "p" or regions[-1][0] in ENDS.get(name, ())):
+            leave(len(regions) - 1)
+        section, aside = regions[-1][1:] if regions else (0, False)
+        if name in MAIN:
+            sections += 1
+            section = sections
+        within = bool(regions) and regions[-1][0] in INLINE
+        aside = aside or _is_aside(name, tag[4], section)
+        # Lines and loose elements only matter where an aside begins.
+        if not inline and name not in LOOSE or within or aside and not (regions and regions[-1][2]):
+            regions.append((name, section, aside))
+            open_names[name] += 1
     if at < len(page):
         add(page[at:])
     close()
@@ -151,36 +180,37 @@ def _first_pass(block: Block) -> bool | None:
     return None
 
 
+def _nearest(blocks: list[Block], labels: list[bool | None]) -> list[tuple[int, bool] | None]:
+    """For each block the last decided one of its section before it, as place and label; asides decide nothing."""
+    found, last, section = [], None, None
+    for i, (block, label) in enumerate(zip(blocks, labels)):
+        if block.section != section:
+            last, section = None, block.section
+        found.append(last)
+        if label is not None and not block.aside:
+            last = (i, label)
+    return found
+
+
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks parted by an empty line."""
     blocks = blocks_of(page or "")
     if any(b.section for b in blocks if not b.aside):
         blocks = [b for b in blocks if b.section]
     labels = [_first_pass(b) for b in blocks]
+    before, behind = _nearest(blocks, labels), _nearest(blocks[::-1], labels[::-1])[::-1]
     kept = []
-    for i, block in enumerate(blocks):
-        label = labels[i]
+    for i, (block, label) in enumerate(zip(blocks, labels)):
         if label is None:
-            near = [(abs(i - j), not labels[j], labels[j]) for j, other in _around(blocks, labels, i)]
-            label = min(near)[2] if near else True
+            # The nearer one decides, a good one if both are as near.
+            near = [(i - n[0], not n[1]) for n in (before[i],) if n] \
+                + [(len(blocks) - 1 - n[0] - i, not n[1]) for n in (behind[i],) if n]
+            label = not min(near)[1] if near else True
         if label:
             kept.append(block.text)
     return "\n\n".join(kept)
 
 
-def _around(blocks: list[Block], labels: list[bool | None], i: int) -> list[tuple[int, Block]]:
-    """The nearest decided block before and after ``i`` in its section; asides decide nothing."""
-    found = []
-    for step in (-1, 1):
-        j = i + step
-        while 0 <= j < len(blocks) and blocks[j].section == blocks[i].section:
-            if labels[j] is not None and not blocks[j].aside:
-                found.append((j, blocks[j]))
-                break
-            j += step
-    return found
-
-
 def extract_text(page: Column) -> Column:
     """The main text of a column of pages."""
     @F.pandas_udf("string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -203,6 +204,29 @@ def test_page_names_do_not_hide_the_article():
         assert main_text(page) == text
 
 
+def test_adverts_and_links_inside_an_article_hide_nothing_else():
+    """Made-up pages with an advert or an anchor between two paragraphs."""
+    text = "This is the text of the article and it is all that a reader of the page wants."
+    both = f"{text}\n\n{text}"
+    for between in ("<p class='ad'>Buy</p>", "<p class=ad>Buy", "<span class='ad'>Buy <b>now</b></span>", "<span class=ad>Buy</p>",
+                    "<a name=here>", "<ul><li class=ad>Buy<li class=ad>Buy more</ul>", "<table><tr class=ad><td>Buy</table>"):
+        assert main_text(f"<article><p>{text}</p>{between}<p>{text}</p></article>") == both, between
+    assert main_text(f"<ul><li class=ad>Buy<ul><li>It is one of the best that you can get for this</li></ul> or<li>{text}</ul>") == text
+
+
+def test_very_long_pages_take_linear_time():
+    begin = time.monotonic()
+    cells = main_text("<table><tr>" + "<td>1</td>" * 100_000 + "</table>")
+    main_text("<section>x" * 100_000 + "</b></i></div>" * 100_000)
+    assert cells.count("1") == 100_000 and time.monotonic() - begin < 60
+
+
+def test_quality_takes_any_column_names(spark):
+    documents = spark.createDataFrame([(i, f"word{i % 2} and more", 1, 2) for i in range(20)], "doc_id long, text string, good int, label_id int")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    assert {r.doc_id % 2 for r in resample(documents, labels, F.col("quality") == 1).where("kept").collect()} == {1}
+
+
 def test_quality_on_held_out_labels(spark):
     """Made-up good prose and made-up junk; half of the labels are withheld."""
     vocabulary = words(0, 300)
