@@ -86,9 +86,10 @@ def telling_words(documents: DataFrame, labelled: DataFrame, id_col: str, text_c
     Counts the different words that stand before a word rather than its
     occurrences, so that many copies of one text count once.
     """
-    text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
+    text = F.lower(F.coalesce("text", F.lit("")))
     words = F.regexp_extract_all(text, F.lit(r"[^\s\p{Punct}]+"), F.lit(0))
-    pairs = documents.join(F.broadcast(labelled), F.col(id_col) == F.col("label_id")) \
+    texts = documents.select(F.col(id_col).alias("label_id"), F.col(text_col).alias("text"))
+    pairs = texts.join(F.broadcast(labelled), "label_id") \
         .select("good", words.alias("words")) \
         .select("good", F.explode(F.arrays_zip(F.slice("words", 2, 1 << 30).alias("word"), F.col("words").alias("before"))).alias("p")) \
         .select("good", "p.word", "p.before").where("word is not null").distinct()
