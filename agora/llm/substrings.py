@@ -39,6 +39,8 @@ TRIGGER_SHARE = 4
 # Each round cuts the open phrases into pieces with so many times fewer strings.
 CUT = 7
 CORE_BITS = 26
+# Phrases that a task holds before it hands them on.
+ROWS_AT_ONCE = 20_000
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _PIECE = "core long, full1 long, full2 long, doc long, at int, low int, high int"
 
@@ -146,7 +148,7 @@ def _first_phrases(texts: DataFrame, width: int, length: int) -> DataFrame:
                 again = shared[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1) == 1
                 for at, low, high in places[again].tolist():
                     rows += _pieces(raw, doc, at, low, high, width, length)
-                if len(rows) > 200_000:
+                if len(rows) > ROWS_AT_ONCE:
                     yield _frame(rows)
                     rows = []
             yield _frame(rows)
@@ -170,7 +172,7 @@ def _cut_again(texts: DataFrame, open_phrases: DataFrame, width: int, length: in
                 raw = text.encode("utf-8", "surrogatepass")
                 for at, low, high in zip(*[p.tolist() for p in places]):
                     rows += _pieces(raw, doc, at, low, high, width, length)
-                if len(rows) > 200_000:
+                if len(rows) > ROWS_AT_ONCE:
                     yield _frame(rows)
                     rows = []
             yield _frame(rows)
