@@ -18,11 +18,13 @@ retention policy removes them.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.operators import quality
 from agora.plans.layers import PUBLISHED_TABLES, Layers
 from agora.plans.publish import CLUSTER_BY, latest_complete, mark_complete, register, run_id
 from agora.sources import files
@@ -34,6 +36,8 @@ BUCKETED = {"clean_orders": "order_id", "clean_order_items": "order_id", "clean_
 
 # Where a build notes how many buckets its bucketed tables have.
 LAYOUT = "_layout"
+# The check that no build may fail; the others depend on the sources and only give a warning.
+RECONCILED = "orders_reconcile"
 
 MANIFEST_SCHEMA = ("source_file string, table_name string, row_count long, size_bytes long, "
                    "sha256 string, ingested_at timestamp")
@@ -143,7 +147,16 @@ class BuildWriter:
         return self.spark.table(f"{self.staging}.earlier_{name}")
 
     def switch(self) -> DataFrame:
-        """Count all tables, point readers to them and mark the build complete: layer, table_name, row_count."""
+        """Count all tables, point readers to them and mark the build complete: layer, table_name, row_count.
+
+        A build whose KPIs contradict its own order fact is refused, and readers keep the last one.
+        """
+        checks = quality.kpi_reconciliation(self.tables["gold", "fact_orders"], self.tables["metrics", "executive_kpis"])
+        failed = {r["check"] for r in checks.where("NOT passed").collect()}
+        if RECONCILED in failed:
+            raise ValueError(f"{self.folder}: the KPIs do not reconcile with the order fact")
+        if failed:
+            warnings.warn(f"{self.folder}: KPIs out of their ranges: {', '.join(sorted(failed))}", stacklevel=2)
         counts = row_counts(self.spark, self.tables, ("layer", "table_name")).collect()
         self.spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("errorifexists").json(
             f"{self.folder}/{LAYOUT}")

@@ -37,20 +37,37 @@ def table_path(spark, layer: str, name: str, root: str | None = None) -> str:
     return f"{base}/{layer}/{name}"
 
 
+def _shape(spark, table: str) -> tuple:
+    """Columns and buckets of a catalog table."""
+    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    buckets = (described["Bucket Columns"].strip("[]`"), int(described["Num Buckets"])) if "Num Buckets" in described else None
+    return spark.table(table).schema.simpleString(), buckets
+
+
 def register(spark, layer: str, name: str, path: str, bucketing: tuple | None = None) -> None:
     """Create the layer database if missing and point ``layer.name`` at ``path``.
 
     ``bucketing`` = (column, buckets, schema) declares how the files were
     bucketed, so joins and aggregations on that column skip the shuffle.
+
+    A table that keeps its columns and buckets is moved in one step, so readers
+    always find it. Only a table whose form has changed is created anew.
     """
+    table = f"{layer}.{name}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+    schema = bucketing[2] if bucketing else spark.read.parquet(path).schema
+    if spark.catalog.tableExists(table):
+        if _shape(spark, table) == (schema.simpleString(), bucketing and (bucketing[0], int(bucketing[1]))):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
     if bucketing is None:
-        spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+        spark.catalog.createTable(table, path=path, source="parquet")
         return
-    column, buckets, schema = bucketing
+    column, buckets, _ = bucketing
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {layer}.{name} ({columns}) USING parquet CLUSTERED BY (`{column}`) "
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (`{column}`) "
               f"SORTED BY (`{column}`) INTO {int(buckets)} BUCKETS LOCATION '{path}'")
 
 

@@ -205,17 +205,9 @@ def order_lookup(spark: SparkSession, root: str) -> DataFrame:
     return reports.order_lookup(ids, layers.orders)
 
 
-def _with_published_kpis(spark: SparkSession, root: str) -> Layers:
-    """Layers whose order fact and KPIs are the published tables, so checks see what readers see."""
-    layers = Layers(spark, root)
-    layers.fact_orders = publish(layers.fact_orders, "gold", "fact_orders")
-    layers.executive_kpis = publish(layers.executive_kpis, "metrics", "executive_kpis")
-    return layers
-
-
 def kpi_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Checks of the published KPIs against the published order fact."""
-    layers = _with_published_kpis(spark, root)
+    """Checks of the KPIs against the order fact; publishes nothing. Builds run them on the tables they wrote."""
+    layers = Layers(spark, root)
     return quality.kpi_reconciliation(layers.fact_orders, layers.executive_kpis)
 
 
@@ -239,7 +231,7 @@ def grain_check(spark: SparkSession, root: str) -> DataFrame:
 
 def data_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Grain checks of the cleaned tables and the order fact, plus KPI reconciliation."""
-    layers = _with_published_kpis(spark, root)
+    layers = Layers(spark, root)
     grains = quality.grain_checks([
         ("clean_orders", layers.orders, ["order_id"]),
         ("clean_customers", layers.customers, ["customer_id"]),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from agora.plans import build
 from tests.test_files import _write_exports
@@ -34,6 +35,8 @@ def test_failed_build_keeps_the_previous_build_current(spark, tmp_path, monkeypa
     before = _current(spark, warehouse)
     registered = spark.table("gold.fact_orders").inputFiles()
 
+    kpis = layers.metrics.executive_kpis
+
     def stopped(fact):
         raise RuntimeError("stopped while building metrics")
 
@@ -43,6 +46,12 @@ def test_failed_build_keeps_the_previous_build_current(spark, tmp_path, monkeypa
     assert _current(spark, warehouse) == before
     assert spark.table("gold.fact_orders").inputFiles() == registered
 
+    monkeypatch.setattr(layers.metrics, "executive_kpis", lambda fact: kpis(fact).withColumn("total_orders", F.col("total_orders") + 1))
+    with pytest.raises(ValueError, match="do not reconcile"):
+        build.warehouse_build(spark, str(landing), warehouse)
+    assert _current(spark, warehouse) == before
+    assert spark.table("gold.fact_orders").inputFiles() == registered
+
 
 def test_dashboard_reads_the_newest_complete_build(spark, tmp_path):
     from agora.plans.dashboard import dashboard_refresh

@@ -24,3 +24,14 @@ def test_latest_complete_ignores_unfinished_folders(spark, tmp_path):
             mark_complete(spark, str(folder))
     assert Path(latest_complete(spark, str(tmp_path)).replace("file:", "")).name == "20240102T000000-b"
     assert latest_complete(spark, str(tmp_path / "missing")) is None
+
+
+def test_a_table_moves_to_its_new_version_in_one_step(spark, monkeypatch):
+    publish(spark.range(3), "scratch_layer", "moved")
+    said = []
+    run = type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *rest, **more: (said.append(text), run(self, text, *rest, **more))[1])
+    publish(spark.range(5), "scratch_layer", "moved")
+    assert spark.table("scratch_layer.moved").count() == 5 and not any("DROP" in text for text in said)
+    publish(spark.range(2).selectExpr("id", "id AS more"), "scratch_layer", "moved")
+    assert spark.table("scratch_layer.moved").columns == ["id", "more"]
