@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from agora.llm.shared import stored
 
-BEGIN = "WARC/1.0\r\n"
+# Records of format 1.0 and 1.1 begin alike.
+BEGIN = "WARC/1."
 END = "\r\n\r\n"
 # Offsets in one leaf share all but so many low bits; each level above joins 16 nodes.
 LEAF_BITS = 16
@@ -40,7 +41,7 @@ def write_archives(pages: DataFrame, path: str, url_col: str = "url", payload_co
     digest = F.md5(F.concat_ws("\n", url, payload))
     uuid = F.regexp_replace(digest, r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     record = F.concat(
-        F.lit(f"{BEGIN}WARC-Type: resource\r\nWARC-Date: {date}\r\nWARC-Record-ID: <urn:uuid:"), uuid,
+        F.lit(f"{BEGIN}0\r\nWARC-Type: resource\r\nWARC-Date: {date}\r\nWARC-Record-ID: <urn:uuid:"), uuid,
         F.lit(">\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(payload).cast("string"), F.lit(END), payload)
     pages.select(record.alias("value")).write.option("lineSep", END).option("compression", compression).text(path)
@@ -49,7 +50,8 @@ def write_archives(pages: DataFrame, path: str, url_col: str = "url", payload_co
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Records of all archives below ``path``: archive, offset, url, digest, n_bytes.
 
-    ``archive`` is the number in the file's name, which replicas share.
+    ``archive`` is the number in the file's name, which replicas share. A payload with a
+    blank line and then "WARC/1." counts as two records, in all replicas alike.
     """
     value = F.col("value")
     raw = spark.read.option("lineSep", END + BEGIN).text(path)

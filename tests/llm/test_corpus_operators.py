@@ -251,3 +251,16 @@ def test_archive_audit_finds_damage(spark, tmp_path):
     assert one.count() == 41
     assert {(r.url, r.state) for r in audit_replicas(one, two).collect()} == {("http://a/9", "missing"), ("http://a/30", "changed")}
     assert audit_replicas(one, one).count() == 0 and audit_replicas(none, none).count() == 0
+
+
+def test_archives_of_both_formats_are_read(spark, tmp_path):
+    """Made-up records, one of them with the end of a record inside its payload."""
+    payloads = ["<p>one", "two\r\n\r\nmore", "", "on WARC/1.1\\r\\n"]
+    for version in ("1.0", "1.1"):
+        records = [f"WARC/{version}\r\nWARC-Type: resource\r\nWARC-Target-URI: http://x/{i}\r\nContent-Length: {len(p)}\r\n\r\n{p}\r\n\r\n"
+                   for i, p in enumerate(payloads)]
+        (tmp_path / version).mkdir()
+        (tmp_path / version / "part-00000").write_bytes("".join(records).encode())
+        found = read_records(spark, str(tmp_path / version)).orderBy("offset").collect()
+        assert [r.url for r in found] == [f"http://x/{i}" for i in range(4)]
+        assert [r.offset for r in found] == [sum(map(len, records[:i])) for i in range(4)]
