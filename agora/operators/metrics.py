@@ -101,6 +101,16 @@ def state_performance(fact: DataFrame) -> DataFrame:
     )
 
 
+def state_totals(fact: DataFrame) -> DataFrame:
+    """The measures of every customer state and, where ``is_total``, of all orders, in one aggregation.
+
+    Orders without a state count in the total and in a row with a NULL state.
+    """
+    return fact.withColumnRenamed("customer_state", "state").rollup("state").agg(
+        (F.grouping_id() == 1).alias("is_total"),
+        *_pick("orders", "customers", "gmv", "avg_review_score", "delayed_delivery_pct", "avg_delivery_days"))
+
+
 def kpis_by_state_month(fact: DataFrame) -> DataFrame:
     """Orders, GMV and delay rate per (state, month), per state, and in total.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import answers, questions, reports
+from agora.operators import answers, metrics, questions, reports
 from agora.plans.layers import Layers
 
 
@@ -19,17 +19,8 @@ def question_answering(spark: SparkSession, root: str) -> DataFrame:
     layers = Layers(spark, root)
     routed = questions.route_questions(layers.raw.question_turns)
     sales = reports.category_sales(layers.order_items, layers.products)
-    states = layers.state_performance
-    rankings = {
-        "categories_by_gmv_high": reports.categories_by_gmv(sales, True),
-        "categories_by_gmv_low": reports.categories_by_gmv(sales, False),
-        "categories_by_orders_high": reports.categories_by_orders(sales, True),
-        "categories_by_orders_low": reports.categories_by_orders(sales, False),
-        "delay_by_state_high": reports.states_by_delay(states, True),
-        "delay_by_state_low": reports.states_by_delay(states, False),
-        "states_by_gmv": reports.top_states(states),
-    }
-    shared = answers.tool_answers(rankings, layers.executive_kpis)
+    states = metrics.state_totals(layers.orders_with("customers", "items", "reviews"))
+    shared = answers.tool_answers(sales, states)
     ids = routed.where(F.col("order_id").isNotNull()).select("order_id")
     lookups = reports.order_lookup(ids, layers.orders)
     return answers.answer_questions(routed, shared, lookups)

@@ -10,13 +10,15 @@ from agora.plans.model import delay_batch_scoring
 
 def test_answers_name_missing_figures(spark):
     categories = spark.createDataFrame([("toys", 3, None), ("books", 2, 10.0)], "category string, orders long, gmv double")
-    states = spark.createDataFrame([("SP", None, 4)], "state string, delayed_delivery_pct double, orders long")
-    kpis = spark.createDataFrame([(0, 0, None, None, None, None)], "total_orders long, unique_customers long, "
-                                 "total_gmv double, avg_review_score double, delayed_delivery_pct double, avg_delivery_days double")
-    found = {r.tool: r.answer for r in tool_answers(
-        {"categories_by_gmv_high": categories, "delay_by_state_high": states}, kpis).collect()}
+    states = spark.createDataFrame(
+        [("SP", False, 400, 9, 5.0, None, None, None), (None, False, 1, 1, 7.0, None, None, None),
+         (None, True, 0, 0, None, None, None, None)],
+        "state string, is_total boolean, orders long, customers long, gmv double, avg_review_score double, "
+        "delayed_delivery_pct double, avg_delivery_days double")
+    found = {r.tool: r.answer for r in tool_answers(categories, states).collect()}
     assert found["categories_by_gmv_high"].split("\n") == ["1. books — 2 pedidos — R$ 10,00", "2. toys — 3 pedidos — n/d"]
-    assert found["delay_by_state_high"] == "1. SP — n/d de atraso em 4 pedidos"
+    assert found["states_by_gmv"] == "1. SP — GMV R$ 5,00 — atraso n/d"
+    assert "delay_by_state_high" not in found
     assert found["executive_kpis"].count("n/d") == 4 and "nu" not in found["executive_kpis"]
 
 

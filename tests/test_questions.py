@@ -67,6 +67,24 @@ def test_every_turn_gets_an_answer(spark, sf001):
     assert money and "R$ " in money[0] and money[0].startswith("1. ")
 
 
+def test_rankings_in_answers_equal_the_reports(spark, sf001):
+    from agora.plans import warehouse
+
+    answers = {r.tool: r.answer for r in questions.question_answering(spark, sf001).collect()}
+    reports = {
+        "categories_by_gmv_high": warehouse.categories_by_gmv_high, "categories_by_gmv_low": warehouse.categories_by_gmv_low,
+        "categories_by_orders_high": warehouse.categories_by_orders_high,
+        "categories_by_orders_low": warehouse.categories_by_orders_low,
+        "delay_by_state_high": warehouse.states_by_delay_high, "delay_by_state_low": warehouse.states_by_delay_low,
+        "states_by_gmv": warehouse.top_states,
+    }
+    asked = answers.keys() & reports.keys()
+    assert asked
+    for tool in asked:
+        names = [row[0] for row in reports[tool](spark, sf001).collect()]
+        assert [line.split(". ", 1)[1].split(" — ")[0] for line in answers[tool].split("\n")] == names
+
+
 @pytest.mark.parametrize("chunk", [1, 2, 3])
 def test_context_carries_across_chunks(spark, odd, monkeypatch, chunk):
     from agora.operators import questions as q
