@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from agora.operators import cleaning, facts, metrics
@@ -109,3 +111,31 @@ def test_routing_stream_waits_for_earlier_turns(spark):
     tools = {(r.conv_id, r.turn): r.tool for r in got.collect()}
     assert tools[(1, 2)] == "categories_by_gmv_low" and tools[(1, 3)] == "categories_by_gmv_high"
     assert tools[(2, 2)] == "fallback" and tools[(1, 4)] == "fallback"
+
+
+def test_missing_turn_delays_its_conversation_for_a_stated_time(spark):
+    root = scratch_path(spark, "route-timer-test")
+    # Made-up dialogues: turn 2 of conversation 1 is missing until the last delivery, which holds it twice.
+    deliveries = [
+        [(1, 1, "Quais categorias têm maior GMV?"), (1, 3, "E os menores?"), (1, 6, "Quais estados têm maior taxa de atraso?")],
+        [(2, 1, "Oi")],
+        [(1, 2, "E os menores?"), (1, 2, "E os menores?"), (1, 4, "e as maiores???"), (1, 5, "e as maiores???")],
+    ]
+
+    def deliver(i):
+        rows = spark.createDataFrame(deliveries[i], SOURCE_SCHEMAS["question_turns"])
+        rows.coalesce(1).write.parquet(f"{root}/question_turns/{i:03d}")
+        stream_questions.start_routing(_stream(spark, root, "question_turns"), f"{root}/out", f"{root}/checkpoint",
+                                       max_wait_seconds=8).awaitTermination()
+        routed = spark.read.schema(stream_questions.OUTPUT_SCHEMA).parquet(f"{root}/out").collect()
+        assert len({(r.conv_id, r.turn) for r in routed}) == len(routed)
+        return {(r.conv_id, r.turn): r.tool for r in routed}
+
+    assert deliver(0) == {(1, 1): "categories_by_gmv_high"}
+    time.sleep(8)
+    # The wait for turn 2 is over; that for turns 4 and 5 has just begun.
+    waited = deliver(1)
+    assert waited == {(1, 1): "categories_by_gmv_high", (1, 3): "categories_by_gmv_low", (2, 1): "fallback"}
+    # Turn 2 comes after all, without context; turns 4 to 6 follow on from turn 3.
+    assert deliver(2) == waited | {(1, 2): "fallback", (1, 4): "categories_by_gmv_high", (1, 5): "categories_by_gmv_high",
+                                   (1, 6): "delay_by_state_high"}
