@@ -13,7 +13,7 @@ import hashlib
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -47,8 +47,7 @@ SOURCE_COLUMNS = {
                      "declared_monthly_revenue"],
 }
 
-# Exports whose free text may hold quoted line breaks. They are read with
-# multiLine, which keeps each file in one task; the others stay splittable.
+# Exports whose free text may hold quoted line breaks, so that a line is not always a record.
 FREE_TEXT_TABLES = frozenset({"order_reviews"})
 
 ship_code_to_workers()
@@ -143,13 +142,45 @@ def line_separator(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def quoted_records(spark: SparkSession, path: str) -> DataFrame:
+    """(record) of a CSV file whose quoted text may hold line breaks, without its header; read by many tasks.
+
+    A task that starts in the middle of the file can't tell whether it starts
+    inside quotes. Lines with an odd number of quotes settle that: they open
+    and close the records of several lines in turn. So one light pass counts
+    them for each split of the file, and a line's number among them tells which
+    record it belongs to. Only lines of such records are brought together.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"),
+        (quotes % 2).alias("odd"))
+    earlier = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per split of the file: a bounded window and broadcast.
+    splits = lines.groupBy("split").agg(F.sum("odd").alias("odds")).select(
+        "split", F.coalesce(F.sum("odds").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("split").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = lines.join(F.broadcast(splits), "split").select(
+        "value", "split", "line", "odd", (F.col("before") + F.sum("odd").over(so_far)).alias("odds"),
+        F.row_number().over(so_far).alias("nth")).where("split > 0 or nth > 1")
+    alone = (F.col("odd") == 0) & (F.col("odds") % 2 == 0)
+    parts = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
+    several = numbered.where(~alone).groupBy(F.ceil(F.col("odds") / 2).alias("number")).agg(
+        F.array_join(F.transform(parts, lambda part: part["value"]), "\n").alias("record"))
+    records = numbered.where(alone).select(F.col("value").alias("record")).union(several.select("record"))
+    if line_separator(spark, path) == "\r\n":
+        records = records.select(F.regexp_replace("record", r"\r\z", "").alias("record"))
+    return records.where("record != ''")
+
+
 def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one raw export with its all-text schema; quoted multi-line text stays whole."""
-    reader = (spark.read.schema(text_schema(table)).option("header", "true").option("escape", '"')
-              .option("mode", "FAILFAST").option("lineSep", line_separator(spark, path)))
+    options = {"escape": '"', "mode": "FAILFAST"}
     if table in FREE_TEXT_TABLES:
-        reader = reader.option("multiLine", "true")
-    return reader.csv(path)
+        columns = ", ".join(f"{c} string" for c in SOURCE_COLUMNS[table])
+        return quoted_records(spark, path).select(F.from_csv("record", columns, options).alias("r")).select("r.*")
+    return (spark.read.schema(text_schema(table)).options(header="true", lineSep=line_separator(spark, path), **options)
+            .csv(path))
 
 
 def locate_exports(spark: SparkSession, root: str, tables: Iterable[str] = SOURCE_TABLES) -> dict:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import csv
 import hashlib
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from agora.sources import files
 from agora.sources.tables import SOURCE_TABLES
@@ -84,6 +86,40 @@ def test_csv_reads_every_value_as_text(spark, tmp_path):
     assert customers.first().customer_zip_code_prefix == "01234"
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("split_bytes", [7, 64, 1_000_000])
+def test_records_of_many_lines_survive_any_split(spark, tmp_path, line_end, split_bytes):
+    # Made-up messages full of quotes, commas and line breaks, one longer than several splits.
+    draw = random.Random(5)
+    rows = [[f"r{i}", "o", "5", "", "".join(draw.choices(['"', ",", "\n", "\r\n", "é", "😀", " ", "x"], k=draw.randint(0, 12))), "", ""]
+            for i in range(60)]
+    rows += [["long", "o", "1", "t", 'line "one"\n\n' * 40, "", ""], rows[0]]
+    path = tmp_path / "order_reviews.csv"
+    with open(path, "w", newline="", encoding="utf-8") as handle:
+        writer = csv.writer(handle, lineterminator=line_end)
+        writer.writerow(files.SOURCE_COLUMNS["order_reviews"])
+        writer.writerows(rows)
+    settings = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = [tuple(r) for r in files.csv_ingest(spark, str(path)).collect()]
+        tasks = spark.read.text(str(path)).select(F.spark_partition_id()).distinct().count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert tasks > 1
+    assert sorted(found, key=str) == sorted((tuple(v or None for v in row) for row in rows), key=str)
+
+
+def test_malformed_records_fail(spark, tmp_path):
+    path = tmp_path / "order_reviews.csv"
+    path.write_text(",".join(files.SOURCE_COLUMNS["order_reviews"]) + "\nr1,o1,5\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        files.csv_ingest(spark, str(path)).collect()
+
+
 def test_bronze_manifest_matches_the_files(spark, tmp_path):
     from agora.plans.build import bronze_ingest
 
