@@ -133,3 +133,31 @@ def seller_history_features(orders: DataFrame, items: DataFrame) -> DataFrame:
     return running.where(F.col("order_id").isNotNull()).join(before, ["seller_id", "hour"]).select(
         "order_id", "seller_id", known["orders"].alias("prior_orders"), known["outcomes"].alias("prior_outcomes"),
         F.try_divide(known["late"].cast("double"), known["outcomes"].cast("double")).alias("prior_delay_rate"))
+
+
+def customer_address_history(orders: DataFrame) -> DataFrame:
+    """Each customer person's city and state with the period in which they held, taken from their orders.
+
+    ``orders`` needs the customer columns and ``order_purchase_ts``. City names
+    compare without case. Of orders at one instant the greatest id counts. An
+    address holds until the next purchase that shows another one; the latest
+    has no end. Neighbouring orders are compared within a day first and then
+    from day to day, so an account with very many orders is spread over tasks.
+    """
+    known = orders.where("customer_unique_id IS NOT NULL AND order_purchase_ts IS NOT NULL "
+                         "AND customer_city != '' AND customer_state != ''")
+    address = F.struct(F.lower("customer_city").alias("customer_city"), "customer_state")
+    seen = known.groupBy("customer_unique_id", F.col("order_purchase_ts").alias("valid_from")).agg(
+        F.max_by(address, "order_id").alias("address")).withColumn("day", F.to_date("valid_from"))
+    person_day = ["customer_unique_id", "day"]
+    days, within = Window.partitionBy("customer_unique_id").orderBy("day"), Window.partitionBy(*person_day).orderBy("valid_from")
+
+    last = seen.groupBy(*person_day).agg(F.max_by("address", "valid_from").alias("last")).select(
+        *person_day, F.lag("last").over(days).alias("day_before"))
+    moves = seen.withColumn("before", F.lag("address").over(within)).join(last, person_day) \
+        .where(~F.col("address").eqNullSafe(F.coalesce("before", "day_before"))) \
+        .select(*person_day, "valid_from", "address")
+    first = moves.groupBy(*person_day).agg(F.min("valid_from").alias("first")).select(
+        *person_day, F.lead("first").over(days).alias("later_day"))
+    return moves.withColumn("next", F.lead("valid_from").over(within)).join(first, person_day).select(
+        "customer_unique_id", "valid_from", F.coalesce("next", "later_day").alias("valid_to"), "address.*")

@@ -7,7 +7,7 @@ sort happens. Ties always end on the group key, so results are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions import fold_text, money_sum, r2, safe_ratio
@@ -138,3 +138,37 @@ def executive_summary(kpis: DataFrame) -> DataFrame:
     """The six headline KPIs of the chat tool's summary."""
     return kpis.select("total_orders", "unique_customers", "total_gmv", "avg_review_score",
                        "delayed_delivery_pct", "avg_delivery_days")
+
+
+def daily_order_backlog(orders: DataFrame) -> DataFrame:
+    """Orders that wait for approval, handover or delivery at the end of each day, and how many are overdue.
+
+    ``orders`` are cleaned orders. Canceled and unavailable orders, and delivered
+    ones without a delivery time, are left out, as their end is unknown. Every
+    order adds one to a column on the day it enters a state and takes it off
+    on the day it leaves; running totals over the calendar give the report, so
+    the work does not grow with the days an order is open.
+    """
+    status, never = F.col("order_status"), F.lit("9999-12-31").cast("date")
+    endless = status.isin("canceled", "unavailable") | ((status == "delivered") & F.col("order_delivered_customer_ts").isNull())
+    known = orders.where(F.col("order_purchase_ts").isNotNull() & ~F.coalesce(endless, F.lit(False))).select(
+        F.to_date("order_purchase_ts").alias("bought"),
+        *[F.coalesce(F.to_date(f"order_{time}_ts"), never).alias(name) for name, time in (
+            ("approved", "approved"), ("shipped", "delivered_carrier"), ("delivered", "delivered_customer"),
+            ("due", "estimated_delivery"))])
+    states = {
+        "awaiting_approval": (F.col("bought"), F.least("approved", "shipped", "delivered")),
+        "awaiting_handover": (F.greatest("bought", "approved"), F.least("shipped", "delivered")),
+        "in_transit": (F.greatest("bought", "shipped"), F.col("delivered")),
+        "overdue": (F.greatest("bought", "due"), F.col("delivered")),
+    }
+    steps = [F.when(start < end, F.struct(day.alias("day"), F.lit(name).alias("state"), F.lit(step).alias("step")))
+             for name, (start, end) in states.items() for day, step in ((start, 1), (end, -1))]
+    changes = known.select(F.explode(F.array_compact(F.array(*steps))).alias("c")).groupBy("c.day").agg(
+        *[F.sum(F.when(F.col("c.state") == name, F.col("c.step"))).alias(name) for name in states])
+    calendar = known.agg(F.min("bought").alias("first"), F.max("bought").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("day"))
+    # One row per calendar day.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return calendar.join(changes, "day", "left").select(
+        "day", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in states])

@@ -426,6 +426,34 @@ SELECT a.order_id, a.seller_id, count(b.order_id) AS prior_orders,
        count(b.is_delayed) FILTER (WHERE b.delivered < a.t) AS prior_outcomes,
        avg(CAST(b.is_delayed AS DOUBLE)) FILTER (WHERE b.delivered < a.t) AS prior_delay_rate
 FROM sold a LEFT JOIN sold b ON a.seller_id = b.seller_id AND b.t < a.t GROUP BY 1, 2"""
+CUSTOMER_ADDRESS_HISTORY = PRELUDE + """
+, seen AS (
+  SELECT customer_unique_id, order_purchase_ts AS t, lower(customer_city) AS city, customer_state AS state
+  FROM g_fact_orders
+  WHERE customer_unique_id IS NOT NULL AND order_purchase_ts IS NOT NULL AND customer_city <> '' AND customer_state <> ''
+  QUALIFY row_number() OVER (PARTITION BY customer_unique_id, order_purchase_ts ORDER BY order_id DESC) = 1)
+, moves AS (
+  SELECT * FROM seen WINDOW w AS (PARTITION BY customer_unique_id ORDER BY t)
+  QUALIFY lag(city) OVER w IS DISTINCT FROM city OR lag(state) OVER w IS DISTINCT FROM state)
+SELECT customer_unique_id, t AS valid_from, lead(t) OVER (PARTITION BY customer_unique_id ORDER BY t) AS valid_to,
+       city AS customer_city, state AS customer_state FROM moves"""
+DAILY_ORDER_BACKLOG = PRELUDE + """
+, known AS (
+  SELECT order_purchase_ts AS bought, order_approved_ts AS approved, order_delivered_carrier_ts AS shipped,
+         order_delivered_customer_ts AS delivered, order_estimated_delivery_ts AS due
+  FROM s_orders WHERE order_purchase_ts IS NOT NULL AND coalesce(order_status, '') NOT IN ('canceled', 'unavailable')
+    AND NOT (coalesce(order_status, '') = 'delivered' AND order_delivered_customer_ts IS NULL))
+, days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(bought) AS DATE), CAST(max(bought) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM known)
+, open_orders AS (
+  SELECT day, coalesce(shipped < day + 1, false) AS shipped, coalesce(approved < day + 1, false) AS approved,
+         coalesce(due < day + 1, false) AS late
+  FROM days JOIN known ON bought < day + 1 AND (delivered IS NULL OR delivered >= day + 1))
+SELECT day, count(*) FILTER (WHERE NOT shipped AND NOT approved) AS awaiting_approval,
+       count(*) FILTER (WHERE NOT shipped AND approved) AS awaiting_handover,
+       count(*) FILTER (WHERE shipped) AS in_transit, count(*) FILTER (WHERE late) AS overdue
+FROM days LEFT JOIN open_orders o USING (day) GROUP BY day"""
 RELATIONSHIP_CHECKS = " UNION ALL ".join(
     f"""SELECT '{child}' AS child_table, '{column}' AS column_name, '{parent}' AS parent_table, count(*) AS child_rows,
        count(*) FILTER (WHERE {column} NOT IN (SELECT {column} FROM {parent})) AS orphan_rows,

@@ -348,6 +348,16 @@ def seller_history_features(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.seller_history_features(layers.orders_with(), layers.order_items)
 
 
+def customer_address_history(spark: SparkSession, root: str) -> DataFrame:
+    """City and state of every customer person, with the period in which they held."""
+    return behaviour.customer_address_history(Layers(spark, root).orders_with("customers"))
+
+
+def daily_order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Open and overdue orders at the end of every day."""
+    return reports.daily_order_backlog(Layers(spark, root).orders)
+
+
 # Documented references between the source tables: (child, column, parent).
 REFERENCES = (
     ("order_headers", "customer_id", "customers"),

@@ -60,6 +60,8 @@ CASES = [
     ("delivery_days_by_route", w.delivery_days_by_route, sql.DELIVERY_DAYS_BY_ROUTE, False),
     ("late_delivery_causes", w.late_delivery_causes, sql.LATE_DELIVERY_CAUSES, False),
     ("products_bought_together", w.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER, False),
+    ("customer_address_history", w.customer_address_history, sql.CUSTOMER_ADDRESS_HISTORY, False),
+    ("daily_order_backlog", w.daily_order_backlog, sql.DAILY_ORDER_BACKLOG, False),
     ("customer_rfm_scores", w.customer_rfm_scores, sql.CUSTOMER_RFM_SCORES, False),
     ("seller_history_features", w.seller_history_features, sql.SELLER_HISTORY_FEATURES, False),
     ("relationship_checks", w.relationship_checks, sql.RELATIONSHIP_CHECKS, False),
