@@ -134,6 +134,22 @@ def test_repeated_strings_match_brute_force(documents, nothing):
     assert remove_repeated(nothing, length).count() == 0
 
 
+def test_planted_passages_are_removed_and_other_text_stays(spark):
+    """Made-up passages of 100 words, each planted in two documents; every third document has none."""
+    texts, planted = {}, {}
+    for i in range(30):
+        own = words(1000 + i, 150)
+        planted[i] = None if i % 3 == 2 else " ".join(words(2000 + i // 3, 100))
+        texts[i] = " ".join(own[:70]) + (f" {planted[i]} " if planted[i] else " ") + " ".join(own[70:])
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for r in remove_repeated(rows, 400).collect():
+        assert r.n_bytes == len(texts[r.doc_id])
+        if planted[r.doc_id] is None:
+            assert r.n_removed == 0 and bytes(r.kept).decode() == texts[r.doc_id]
+        else:
+            assert r.n_spans == 1 and r.n_removed >= len(planted[r.doc_id]) and planted[r.doc_id] not in bytes(r.kept).decode()
+
+
 def test_benchmark_passages_are_found_with_changes(spark, documents, nothing):
     passage = words(1, 90)[:40]
     passage[7] = "other"
