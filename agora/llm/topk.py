@@ -6,8 +6,11 @@ below it, and its children cover it at half the radius. For a pair of nodes the
 centres' product and the radii bound every score between them. Where that bound
 is below the worst k-th score of the node's queries, the pair goes as a whole.
 
-The queries go to the candidates a bounded block at a time; each task searches
-its own candidates and returns k rows a query. Near vectors are first brought
+Tasks first compare the queries with a sample, which gives each a score that its
+k best reach at least. The queries then go to the candidates a bounded block at a
+time; each task searches its own candidates and returns k rows a query, which are
+written before the next block is taken. So the driver holds one block of packed
+vectors, however many queries there are. Near vectors are first brought
 together, by the nearest of a few pivots, which makes radii small; a hash splits
 pivots that many vectors share.
 
@@ -21,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -34,6 +38,8 @@ CANDIDATE_BLOCK = 16_384
 SAMPLE_VECTORS = 4_096
 PIVOTS = 64
 LEAF = 256
+# Scores that are worked out at once.
+MOST_SCORES = 1 << 22
 MOST_CHILDREN = 24
 FLOAT_EXACT = float(1 << 53)
 
@@ -102,8 +108,9 @@ def dual_search(queries: np.ndarray, query_tree: Node, vectors: np.ndarray, ids:
         if most < best.worst[q.rows].min():
             continue
         if not q.children and not c.children:
-            for at in range(0, len(c.rows), 4_096):
-                part = c.rows[at:at + 4_096]
+            step = max(1, MOST_SCORES // len(q.rows))
+            for at in range(0, len(c.rows), step):
+                part = c.rows[at:at + step]
                 best.add(q.rows, queries[q.rows] @ vectors[part].T, ids[part])
             continue
         split_query = q.children and (not c.children or q.radius > c.radius)
@@ -111,6 +118,18 @@ def dual_search(queries: np.ndarray, query_tree: Node, vectors: np.ndarray, ids:
         stack += sorted(((bound(*p), *p) for p in pairs), key=lambda p: p[0])
 
 
+def reached_scores(queries: np.ndarray, ids: np.ndarray, known: np.ndarray, known_ids: np.ndarray, k: int) -> np.ndarray:
+    """For each query the score that k of the known vectors reach; minus infinity if there are fewer."""
+    reached = np.full(len(ids), -np.inf)
+    step = max(1, MOST_SCORES // max(1, len(known)))
+    for at in range(0, len(ids) if len(known) >= k else 0, step):
+        scores, own = queries[at:at + step] @ known.T, ids[at:at + step, None] == known_ids[None, :]
+        scores[own] = np.iinfo(np.int64).min
+        enough = len(known) - own.sum(axis=1) >= k
+        reached[at:at + step][enough] = np.partition(scores, -k, axis=1)[enough, -k]
+    return reached
+
+
 def _matrix(vectors: pd.Series, size: int) -> np.ndarray:
     """Rows of whole numbers as a matrix of doubles, or of longs where doubles could round a score."""
     out = np.zeros((len(vectors), size), np.int64)
@@ -151,11 +170,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
     near = stored(rows.select("id", "vector").mapInPandas(place, "id long, vector array<long>, pivot int")
                   .repartitionByRange("pivot", F.xxhash64("id")), "vectors-near")
 
-    def search(block: pd.DataFrame) -> DataFrame:
-        asked, ids = _matrix(block["vector"], size).astype(kind), block["id"].to_numpy()
-        start = BestScores(ids, k, np.full(len(ids), -np.inf))
-        start.add(np.arange(len(ids)), asked @ known.T, known_ids)
-        floor = start.worst
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = _matrix(batch["vector"], size).astype(kind)
+            yield pd.DataFrame({"id": batch["id"], "vector": [row.tobytes() for row in own],
+                                "reached": reached_scores(own, batch["id"].to_numpy(), known, known_ids, k)})
+
+    def search(block: list) -> DataFrame:
+        asked = np.frombuffer(b"".join(row["vector"] for row in block), kind).reshape(len(block), size)
+        ids, floor = np.array([row["id"] for row in block], np.int64), np.array([row["reached"] for row in block])
 
         def best_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             best, tree = BestScores(ids, k, floor), cover_tree(asked)
@@ -166,17 +189,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
             row, score, partner = best.found.T
             yield pd.DataFrame({"query_id": ids[row], "vec_id": partner, "score": score})
 
-        return near.select("id", "vector").mapInPandas(best_of, result)
-
-    found, block = [], []
-    for row in rows.where("asks").select("id", "vector").dropDuplicates(["id"]).toLocalIterator():
-        block.append(row)
-        if len(block) == QUERY_BLOCK:
-            found.append(search(pd.DataFrame(block, columns=["id", "vector"])))
-            block = []
-    if block or not found:
-        found.append(search(pd.DataFrame(block, columns=["id", "vector"])) if block
-                     else vectors.sparkSession.createDataFrame([], result))
+        return stored(near.select("id", "vector").mapInPandas(best_of, result), "nearest")
+
+    found = [vectors.sparkSession.createDataFrame([], result)]
+    queries = rows.where("asks").select("id", "vector").dropDuplicates(["id"]) \
+        .mapInPandas(pack, "id long, vector binary, reached double").toLocalIterator()
+    while block := list(islice(queries, QUERY_BLOCK)):
+        found.append(search(block))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

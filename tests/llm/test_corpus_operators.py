@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -199,6 +200,15 @@ def test_top_k_matches_brute_force(spark):
     assert top_k(table.limit(0), F.col("vec_id") % 50 == 0, 5).count() == 0
 
 
+def test_top_k_works_out_no_scores_on_the_driver(spark):
+    table = spark.range(3000).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.rand(2)).alias("embedding"))
+    tracemalloc.start()
+    assert top_k(table, F.lit(True), 2).count() == 6000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000  # all scores would take 72 MB
+
+
 def test_page_text(spark):
     page = ("<title>x</title><nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two<br>three<p>Be."
             "<div class='comments'><p>The best of all the posts that I have read in a year</div></article><footer>End</footer>")
