@@ -9,7 +9,8 @@ smaller id, that entry is taken back. Every order of the filters follows from th
 
 A batch writes its changes of state and counters beside those of earlier batches, under
 its number, so a batch that is run again replaces its own. Each batch reads the earlier
-states once: few, large batches are cheaper than many small ones.
+states once, so a table is read in a set number of batches, each of an equal share of its
+files: the states are then read as often for a large table as for a small one.
 
 Defined results: NULL texts are empty texts, a NULL part is "". A NULL id counts as
 greater than all others. Of rows that share an id and a text, one counts as the first. A
@@ -33,7 +34,7 @@ FILTERS = "ABCDE"
 COPY = "E"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 MARKUP = b"#$%&*|"
-BATCH_BYTES = 1 << 40
+BATCHES = 8
 PROFILE = ["part", "fails", "good", "toxic"]
 
 
@@ -134,9 +135,11 @@ def filter_orders(profiles: DataFrame) -> DataFrame:
     return counted.withColumn("shapley", F.sum("removed").over(Window.partitionBy("part", "letter"))).drop("letter")
 
 
-def audit_table(spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def audit_table(spark: SparkSession, root: str, batches: int = BATCHES) -> DataFrame:
     """Interaction of the five filters over all ``documents``, for each language and order of filters."""
+    documents = read(spark, root, "documents")
+    share = max(1, -(-len(documents.inputFiles()) // batches))
     # As a pattern, the path may be a single file as well as a folder of files.
-    stream = spark.readStream.schema(read(spark, root, "documents").schema).option("maxBytesPerTrigger", batch_bytes) \
+    stream = spark.readStream.schema(documents.schema).option("maxFilesPerTrigger", share) \
         .parquet(f"{root.rstrip('/')}/{{documents}}.parquet")
     return filter_orders(count_profiles(stream, read(spark, root, "labels")))

@@ -2,8 +2,11 @@
 
 import re
 from itertools import permutations
+from pathlib import Path
+from urllib.parse import urlparse
 
-from agora.llm.filters import count_profiles, filter_orders
+from agora.llm.filters import audit_table, count_profiles, filter_orders
+from agora.session import checkpoint_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"word{i}" for i in range(220))
@@ -53,6 +56,17 @@ def test_batches_in_any_order_give_the_plain_count(spark, tmp_path):
     assert len(found) == 3 * 120 * 5
 
 
+def test_tables_are_merged_over_several_batches(spark, tmp_path):
+    rows = [(100 - n, TEXTS[n % len(TEXTS)], ("en", None)[n % 2]) for n in range(45)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(9).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(90, 1, 1)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    seen = set(Path(urlparse(checkpoint_root(spark)).path).glob("filter-audit-*"))
+    found = audit_table(spark, str(tmp_path)).collect()
+    assert {(r["part"], r["filter_order"], r["step"]): list(r)[3:] for r in found} == plain_audit(rows, {90: (1, 1)})
+    own, = set(Path(urlparse(checkpoint_root(spark)).path).glob("filter-audit-*")) - seen
+    assert len(list(own.glob("counters/batch=*"))) == 5
+
+
 def test_empty_tables_and_missing_ids(spark, tmp_path):
     schema = "part int, doc_id long, text string, lang string, fails string"  # some names clash with the operator's own
     marks = spark.createDataFrame([], "doc_id long, quality int, toxic int")
