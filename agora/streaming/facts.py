@@ -28,6 +28,7 @@ restart after a stop resumes without loss or double counting.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +53,9 @@ FACT_SCHEMA = (
     "item_gmv double, freight_value double, payment_value double, payment_count long, max_installments int, "
     "review_score double, delivery_time_days long, delivery_delay_days long, is_delayed boolean")
 
+# What monthly sales need of the fact.
+MONTHLY_INPUTS = ("order_id", "order_purchase_ts", "customer_unique_id", "item_gmv", "payment_value", "review_score", "is_delayed")
+
 
 def bucket_of_column(col, buckets: int):
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
@@ -189,7 +193,7 @@ class OrderFactStream:
         in_months = reduce(lambda a, b: a | b, [
             (ts >= F.lit(m).cast("timestamp_ntz")) & (ts < F.add_months(F.lit(m), 1).cast("timestamp_ntz"))
             for m in months])
-        touched = read_fact(self.spark, self.fact_path, in_months)
+        touched = read_fact(self.spark, self.fact_path, in_months, MONTHLY_INPUTS)
         (metrics.monthly_sales(touched).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("purchase_month")
          .parquet(self.monthly_path))
@@ -201,21 +205,23 @@ def _newest_base(spark: SparkSession, fact_path: str) -> tuple[str | None, int]:
     return base, -1 if base is None else int(base.rsplit("-through-", 1)[1])
 
 
-def read_fact(spark: SparkSession, fact_path: str, which: Column | None = None) -> DataFrame:
+def read_fact(spark: SparkSession, fact_path: str, which: Column | None = None,
+              columns: Sequence[str] = facts.FACT_ORDER_COLUMNS) -> DataFrame:
     """The latest version of every order, in published column order.
 
     ``which`` picks orders by columns that no later version changes, such as the
-    purchase time; it reaches the files.
+    purchase time; it reaches the files. Only ``columns`` are read and shuffled;
+    ``order_id`` must be one of them.
     """
     base, through = _newest_base(spark, fact_path)
     which = F.lit(True) if which is None else which
     versions = spark.read.schema(f"{FACT_SCHEMA}, batch long, attempt string").parquet(f"{fact_path}/{VERSIONS}") \
         .where((F.col("batch") > through) & which)
-    latest = versions.groupBy("order_id").agg(F.max_by(F.struct(*facts.FACT_ORDER_COLUMNS), "batch").alias("row")).select("row.*")
+    latest = versions.groupBy("order_id").agg(F.max_by(F.struct(*columns), "batch").alias("row")).select("row.*")
     if base is None:
         return latest
     return spark.read.schema(FACT_SCHEMA).parquet(base).where(which).join(latest, "order_id", "left_anti") \
-        .select(*facts.FACT_ORDER_COLUMNS).unionByName(latest)
+        .select(*columns).unionByName(latest)
 
 
 def compact_fact(spark: SparkSession, fact_path: str) -> DataFrame:

@@ -93,6 +93,17 @@ def test_fact_and_months_stream_equal_batch(spark):
     assert stream_facts.read_monthly(spark, f"{root}/monthly").where("purchase_month = '2024-02-01'").first().payments == 7.25
 
 
+def test_month_refresh_reads_only_what_months_need(spark):
+    root = scratch_path(spark, "narrow-fact-test")
+    row = spark.createDataFrame([("o1", 20.5)], "order_id string, item_gmv double")
+    row.write.parquet(f"{root}/versions/batch=0/attempt=a")
+    row.withColumn("item_gmv", F.lit(7.0)).write.parquet(f"{root}/versions/batch=1/attempt=b")
+    newest = stream_facts.read_fact(spark, root, columns=["order_id", "item_gmv"])
+    assert [tuple(r) for r in newest.collect()] == [("o1", 7.0)]
+    plan = stream_facts.read_fact(spark, root, columns=stream_facts.MONTHLY_INPUTS)._jdf.queryExecution().executedPlan().toString()
+    assert "payment_value" in plan and "customer_city" not in plan and "order_approved_ts" not in plan
+
+
 def test_routing_stream_waits_for_earlier_turns(spark):
     root = scratch_path(spark, "route-test")
     turns = [
