@@ -61,7 +61,7 @@ def write_exports(spark: SparkSession, landing_root: str, run: str, tables: tupl
         files.read_export(spark, path, table).write.mode("errorifexists").parquet(f"{run}/{table}")
     counts = row_counts(spark, {(files.file_name(t), t): f"{run}/{t}" for t in located},
                         ("source_file", "table_name"))
-    sums = files.file_checksums(spark, landing_root).where(
+    sums = files.export_checksums(spark, landing_root).where(
         F.col("source_file").isin([files.file_name(t) for t in located]))
     ingested_at = dt.datetime.now(dt.timezone.utc)
     manifest = counts.join(sums, "source_file", "left").select(

@@ -1,6 +1,8 @@
 """Raw CSV exports: inventory, checksums and all-text reading.
 
-The exports land as ``<table>.csv`` files anywhere below a landing folder.
+The exports land as ``<table>.csv`` anywhere below a landing folder: a single
+file, or a folder of that name whose part files each have the header line, as
+Spark writes a large table.
 Listing uses Spark's ``binaryFile`` source with only the path and length
 selected, so no file content is read to list them. Checksums stream each file
 in fixed-size chunks inside a task, one task per file, so a file of any size
@@ -72,16 +74,23 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFr
                          F.col("length").alias("size_bytes"))
 
 
+def list_exports(spark: SparkSession, root: str) -> DataFrame:
+    """(export, source_file, path, size_bytes) of every file; ``export`` is its folder where that is named ``*.csv``."""
+    folder = F.regexp_extract("path", r"^(.*\.csv)/[^/]+$", 1)
+    return list_files(spark, root).select(F.when(folder != "", folder).otherwise(F.col("path")).alias("export"), "path", "size_bytes") \
+        .select("export", F.regexp_extract("export", r"([^/]+)$", 1).alias("source_file"), "path", "size_bytes")
+
+
 def source_inventory(spark: SparkSession, root: str, expected: Iterable[str] = SOURCE_TABLES,
                      fail: bool = True) -> DataFrame:
     """(source_file, table_name, present) per expected export; fails listing absent ones.
 
-    Also fails when two files share an expected base name, since it would be
+    Also fails when two exports share an expected base name, since it would be
     unclear which one to land.
     """
     wanted = spark.createDataFrame([(file_name(t), t) for t in expected],
                                    "source_file string, table_name string")
-    found = list_files(spark, root).groupBy("source_file").agg(F.count(F.lit(1)).alias("copies"))
+    found = list_exports(spark, root).groupBy("source_file").agg(F.count_distinct("export").alias("copies"))
     report = wanted.join(found, "source_file", "left").select(
         "source_file", "table_name", F.col("copies").isNotNull().alias("present"),
         F.coalesce("copies", F.lit(0)).alias("copies"))
@@ -113,24 +122,46 @@ def _sha256_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
         yield pd.DataFrame({"path": batch["path"], "sha256": digests})
 
 
-def file_checksums(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
-    """(source_file, size_bytes, sha256) of every file below ``root``, hashed whole."""
+def _hashed(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """The listed files with their ``sha256``."""
     files = list_files(spark, root, pattern)
     n = max(1, files.count())
     hashed = files.select("path").repartition(n, "path").mapInPandas(
         _sha256_partitions, "path string, sha256 string")
-    return files.join(hashed, "path").select("source_file", "size_bytes", "sha256")
+    return files.join(hashed, "path")
+
+
+def file_checksums(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """(source_file, size_bytes, sha256) of every file below ``root``, hashed whole."""
+    return _hashed(spark, root, pattern).select("source_file", "size_bytes", "sha256")
+
+
+def export_checksums(spark: SparkSession, root: str) -> DataFrame:
+    """(source_file, size_bytes, sha256) of every export below ``root``.
+
+    The hash of an export in several parts is that of its parts' hashes, in
+    the order of their names, so that the parts are hashed side by side.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("path", "sha256")))["sha256"]
+    exports = list_exports(spark, root).select("export", F.col("source_file").alias("name"), "path")
+    return _hashed(spark, root).join(exports, "path").groupBy("export", "name").agg(
+        F.sum("size_bytes").alias("size_bytes"), parts.alias("parts")).select(
+        F.col("name").alias("source_file"), "size_bytes",
+        F.when(F.size("parts") == 1, F.col("parts")[0]).otherwise(F.sha2(F.array_join("parts", ""), 256)).alias("sha256"))
 
 
 def line_separator(spark: SparkSession, path: str) -> str:
-    """The record separator of a CSV file, read from the end of its header line.
+    """The record separator of a CSV export, read from the end of its (first part's) header line.
 
     Spark normalises line breaks inside quoted fields to the separator it
     guesses; naming the file's own separator keeps quoted text byte for byte.
     """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        hpath = min((s.getPath() for s in fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, "*.csv"))), key=str)
+    stream = fs.open(hpath)
     try:
         previous = -1
         while True:
@@ -143,29 +174,29 @@ def line_separator(spark: SparkSession, path: str) -> str:
 
 
 def quoted_records(spark: SparkSession, path: str) -> DataFrame:
-    """(record) of a CSV file whose quoted text may hold line breaks, without its header; read by many tasks.
+    """(record) of a CSV export whose quoted text may hold line breaks, without headers; read by many tasks.
 
     A task that starts in the middle of the file can't tell whether it starts
     inside quotes. Lines with an odd number of quotes settle that: they open
     and close the records of several lines in turn. So one light pass counts
-    them for each split of the file, and a line's number among them tells which
+    them for each split of a file, and a line's number among them tells which
     record it belongs to. Only lines of such records are brought together.
     """
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        "value", F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"),
+        "value", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"),
         (quotes % 2).alias("odd"))
-    earlier = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per split of the file: a bounded window and broadcast.
-    splits = lines.groupBy("split").agg(F.sum("odd").alias("odds")).select(
-        "split", F.coalesce(F.sum("odds").over(earlier), F.lit(0)).alias("before"))
-    so_far = Window.partitionBy("split").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = lines.join(F.broadcast(splits), "split").select(
-        "value", "split", "line", "odd", (F.col("before") + F.sum("odd").over(so_far)).alias("odds"),
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per split of a file: a bounded window and broadcast.
+    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("odds")).select(
+        "file", "split", F.coalesce(F.sum("odds").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = lines.join(F.broadcast(splits), ["file", "split"]).select(
+        "value", "file", "split", "line", "odd", (F.col("before") + F.sum("odd").over(so_far)).alias("odds"),
         F.row_number().over(so_far).alias("nth")).where("split > 0 or nth > 1")
     alone = (F.col("odd") == 0) & (F.col("odds") % 2 == 0)
     parts = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
-    several = numbered.where(~alone).groupBy(F.ceil(F.col("odds") / 2).alias("number")).agg(
+    several = numbered.where(~alone).groupBy("file", F.ceil(F.col("odds") / 2).alias("number")).agg(
         F.array_join(F.transform(parts, lambda part: part["value"]), "\n").alias("record"))
     records = numbered.where(alone).select(F.col("value").alias("record")).union(several.select("record"))
     if line_separator(spark, path) == "\r\n":
@@ -189,8 +220,8 @@ def locate_exports(spark: SparkSession, root: str, tables: Iterable[str] = SOURC
     source_inventory(spark, root, tables)
     names = [file_name(t) for t in tables]
     # At most one row per expected export once the inventory has passed.
-    paths = {r["source_file"]: r["path"]
-             for r in list_files(spark, root).where(F.col("source_file").isin(names)).collect()}
+    paths = {r["source_file"]: r["export"] for r in list_exports(spark, root)
+             .where(F.col("source_file").isin(names)).select("source_file", "export").distinct().collect()}
     return {t: paths[file_name(t)] for t in tables}
 
 

@@ -136,3 +136,27 @@ def test_bronze_manifest_matches_the_files(spark, tmp_path):
     landed = spark.table("bronze.order_reviews")
     assert all(f.dataType.simpleString() == "string" for f in landed.schema.fields)
     assert {r.review_comment_message for r in landed.collect()} == {row[4] or None for row in REVIEWS}
+
+
+def test_exports_in_part_files_are_read_and_hashed_whole(spark, tmp_path):
+    from agora.plans.build import write_exports
+
+    # Made-up reviews with line breaks, and a header line in every part.
+    landing, rows = tmp_path / "landing", [[f"r{i}", "o", "5", "", f'part "{i}"\n\nof six', "", ""] for i in range(6)]
+    folder = landing / "deep" / "order_reviews.csv"
+    folder.mkdir(parents=True)
+    for part in range(3):
+        with open(folder / f"part-{part}.csv", "w", newline="", encoding="utf-8") as handle:
+            writer = csv.writer(handle)
+            writer.writerow(files.SOURCE_COLUMNS["order_reviews"])
+            writer.writerows(rows[part * 2:part * 2 + 2])
+    (landing / "sellers.csv").write_text("seller_id,seller_zip_code_prefix,seller_city,seller_state\ns,01,c,SP\n")
+    found = {r.table_name: r for r in write_exports(spark, str(landing), str(tmp_path / "run"), ("order_reviews", "sellers")).collect()}
+    landed = spark.read.parquet(str(tmp_path / "run" / "order_reviews")).collect()
+    assert sorted(tuple(r) for r in landed) == sorted(((*row[:3], None, row[4], None, None) for row in rows))
+    parts = sorted(folder.glob("*.csv"))
+    hashes = "".join(hashlib.sha256(p.read_bytes()).hexdigest() for p in parts)
+    assert (found["order_reviews"].source_file, found["order_reviews"].row_count) == ("order_reviews.csv", 6)
+    assert found["order_reviews"].size_bytes == sum(p.stat().st_size for p in parts)
+    assert found["order_reviews"].sha256 == hashlib.sha256(hashes.encode()).hexdigest()
+    assert found["sellers"].sha256 == hashlib.sha256((landing / "sellers.csv").read_bytes()).hexdigest()
