@@ -6,8 +6,8 @@ payments, reviews) is handled in ``foreachBatch``:
 1. *Land*: the batch's raw rows are appended, in one write, to a landing
    table partitioned by source (its columns are the union of the sources'
    columns), tagged with a bucket (``pmod(xxhash64(key), buckets)``) and sorted
-   by it, so Parquet row-group statistics skip other buckets on read. A replayed
-   batch is not landed twice. Children that arrive before their order simply
+   by it, so Parquet row-group statistics skip other buckets on read. All later
+   steps read the landed rows. A replayed batch is not landed twice. Children that arrive before their order simply
    wait in the landing table.
 2. *Append versions*: the orders that the batch concerns, and no others, are
    computed from their landed rows with the same cleaning and fact operators as
@@ -43,6 +43,9 @@ from agora.plans.publish import COMPLETE_MARKER, latest_complete, mark_complete,
 ORDER_SOURCES = ("order_headers", "order_items", "order_payments", "order_reviews")
 SOURCES = ORDER_SOURCES + ("customers",)
 
+# Small row groups: many tasks can share a landed file, and more buckets are skipped.
+ROW_GROUP_BYTES = 16 << 20
+
 # Parts of the fact table: versions of orders by batch, and compacted tables.
 VERSIONS, BASE = "versions", "base"
 FACT_SCHEMA = (
@@ -90,12 +93,13 @@ class OrderFactStream:
                 fields.setdefault(f.name, f)
         # All sources share one landing table: the union of their columns.
         self.landing_schema = StructType(list(fields.values()))
-        envelopes = [
-            streams[name].select(F.lit(name).alias("source"),
-                                 F.to_json(F.struct(*streams[name].columns)).alias("payload"))
+        tagged = [
+            streams[name].select(F.lit(name).alias("source"), *[
+                F.col(f.name) if f.name in self.schemas[name].names else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in self.landing_schema.fields])
             for name in SOURCES
         ]
-        writer = (reduce(DataFrame.unionByName, envelopes).writeStream
+        writer = (reduce(DataFrame.union, tagged).writeStream
                   .foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint_path))
         writer = writer.trigger(availableNow=True) if available_now else \
             writer.trigger(processingTime="30 seconds")
@@ -103,17 +107,10 @@ class OrderFactStream:
 
     # -- one micro-batch -----------------------------------------------------
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        key = F.when(F.col("source") == "customers", F.col("customer_id")).otherwise(F.col("order_id"))
-        rows = (batch.select("source", F.from_json("payload", self.landing_schema).alias("r"))
-                .select("source", "r.*").withColumn("bucket", bucket_of_column(key, self.buckets))
-                .persist())
-        try:
-            self._land(rows, batch_id)
-            months = self._append_versions(rows, batch_id)
-            if self.monthly_path and months:
-                self._refresh_months(months)
-        finally:
-            rows.unpersist()
+        self._land(batch, batch_id)
+        months = self._append_versions(batch_id)
+        if months:
+            self._refresh_months(months)
 
     def _committed(self) -> list[str]:
         """Landed attempt folders that finished (one per micro-batch at most)."""
@@ -123,17 +120,13 @@ class OrderFactStream:
         found = fs.globStatus(pattern) or []
         return [status.getPath().getParent().toString() for status in found]
 
-    def _landed(self, name: str) -> DataFrame:
-        """All landed rows of one source from finished attempts, with their bucket."""
+    def _landed_rows(self) -> DataFrame:
+        """All landed rows from finished attempts, with their source, batch and bucket."""
         schema = (StructType(list(self.landing_schema.fields)).add("bucket", IntegerType())
                   .add("batch", LongType()).add("attempt", StringType()).add("source", StringType()))
-        paths = self._committed()
-        if not paths:
-            return self.spark.createDataFrame([], schema).select(*self.schemas[name].names, "bucket")
-        landed = self.spark.read.schema(schema).option("basePath", self.landed).parquet(*paths)
-        return landed.where(F.col("source") == name).select(*self.schemas[name].names, "bucket")
+        return self.spark.read.schema(schema).option("basePath", self.landed).parquet(*self._committed())
 
-    def _land(self, rows: DataFrame, batch_id: int) -> None:
+    def _land(self, batch: DataFrame, batch_id: int) -> None:
         """Land the batch's rows, in one write for all sources.
 
         A replayed batch whose earlier attempt finished is not landed again;
@@ -142,41 +135,49 @@ class OrderFactStream:
         batch_folder = f"{self.landed}/batch={batch_id}/"
         if not any(p.startswith(batch_folder) or f"/batch={batch_id}/" in p for p in self._committed()):
             attempt = f"{batch_folder}attempt={uuid.uuid4().hex}"
-            (rows.sortWithinPartitions("source", "bucket").write.mode("errorifexists")
-             .partitionBy("source").parquet(attempt))
+            key = F.when(F.col("source") == "customers", F.col("customer_id")).otherwise(F.col("order_id"))
+            (batch.withColumn("bucket", bucket_of_column(key, self.buckets))
+             .sortWithinPartitions("source", "bucket").write.mode("errorifexists")
+             .option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("source").parquet(attempt))
             mark_complete(self.spark, attempt)
 
-    def _landed_of(self, name: str, keys: DataFrame, key: str) -> DataFrame:
-        """Landed rows of one source whose ``key`` is in ``keys``; other buckets are skipped."""
+    def _in_buckets_of(self, rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+        """``rows`` without the buckets that hold none of the ``keys``."""
         # At most ``buckets`` distinct values.
         buckets = [r["bucket"] for r in keys.select(bucket_of(key, self.buckets).alias("bucket")).distinct().collect()]
-        return self._landed(name).where(F.col("bucket").isin(buckets)).drop("bucket").join(keys, key, "left_semi") \
-            .select(*self.schemas[name].names)
+        return rows if len(buckets) == self.buckets else rows.where(F.col("bucket").isin(buckets))
 
-    def _append_versions(self, rows: DataFrame, batch_id: int) -> list:
-        """Write the new version of every order that the batch concerns; return their purchase months."""
+    def _append_versions(self, batch_id: int) -> list:
+        """Write the new version of every order that the batch concerns.
+
+        Returns their purchase months where monthly sales are kept.
+        """
+        landed = self._landed_rows()
         of_customer = F.col("source") == "customers"
-        changed = rows.where(~of_customer).select("order_id")
-        new_customers = rows.where(of_customer).select("customer_id")
-        if not new_customers.isEmpty():
-            # Orders whose customer row arrived only now.
-            changed = changed.unionByName(
-                self._landed("order_headers").join(new_customers, "customer_id", "left_semi").select("order_id"))
+        new = landed.where(F.col("batch") == batch_id)
+        new_customers = new.where(of_customer).select("customer_id")
+        # The last part: orders whose customer row arrived only now.
+        changed = new.where(~of_customer).select("order_id").unionByName(
+            landed.where(F.col("source") == "order_headers").join(new_customers, "customer_id", "left_semi").select("order_id"))
         changed = changed.where(F.col("order_id").isNotNull()).distinct().persist()
+        near = self._in_buckets_of(landed, changed, "order_id")
 
-        def landed(name):
-            return self._landed_of(name, changed, "order_id")
+        def of_changed(name):
+            return near.where(F.col("source") == name).select(*self.schemas[name].names).join(changed, "order_id", "left_semi")
 
-        orders = cleaning.clean_orders(landed("order_headers")).persist()
+        orders = cleaning.clean_orders(of_changed("order_headers")).persist()
+        ids = orders.where("customer_id IS NOT NULL").select("customer_id").distinct()
         customers = cleaning.clean_customers(
-            self._landed_of("customers", orders.where("customer_id IS NOT NULL").select("customer_id").distinct(), "customer_id"))
-        versions = facts.fact_orders(orders, customers, cleaning.clean_order_items(landed("order_items")),
-                                     cleaning.clean_payments(landed("order_payments")),
-                                     cleaning.clean_reviews(landed("order_reviews")))
+            self._in_buckets_of(landed.where(of_customer), ids, "customer_id").join(ids, "customer_id", "left_semi"))
+        versions = facts.fact_orders(orders, customers, cleaning.clean_order_items(of_changed("order_items")),
+                                     cleaning.clean_payments(of_changed("order_payments")),
+                                     cleaning.clean_reviews(of_changed("order_reviews")))
         try:
             # A replay writes the same versions once more, and readers take one of them.
             (versions.sortWithinPartitions("order_purchase_ts").write.mode("errorifexists")
              .parquet(f"{self.fact_path}/{VERSIONS}/batch={batch_id}/attempt={uuid.uuid4().hex}"))
+            if not self.monthly_path:
+                return []
             return [r["m"] for r in orders.where(F.col("order_purchase_ts").isNotNull())
                     .select(metrics.purchase_month().alias("m")).distinct().collect()]
         finally:

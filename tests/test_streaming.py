@@ -93,6 +93,25 @@ def test_fact_and_months_stream_equal_batch(spark):
     assert stream_facts.read_monthly(spark, f"{root}/monthly").where("purchase_month = '2024-02-01'").first().payments == 7.25
 
 
+def test_batches_reach_the_landing_table_with_their_own_columns(spark):
+    root = scratch_path(spark, "typed-batch-test")
+    for table, batches in {"order_headers": HEADERS, "customers": CUSTOMERS, "order_items": ITEMS,
+                           "order_payments": PAYMENTS, "order_reviews": REVIEWS}.items():
+        _write_batches(spark, root, table, batches[:1])
+    seen = []
+
+    class Watched(stream_facts.OrderFactStream):
+        def apply_batch(self, batch, batch_id):
+            seen.append(dict(batch.dtypes))
+            super().apply_batch(batch, batch_id)
+
+    job = Watched(spark, f"{root}/state", f"{root}/fact", buckets=4)
+    job.start({t: _stream(spark, root, t) for t in stream_facts.SOURCES}, f"{root}/checkpoint").awaitTermination()
+    # Records are not packed into text on the way, which would cost a parse of every row.
+    assert seen and all((b["order_id"], b["price"], b["review_score"]) == ("string", "double", "int") for b in seen)
+    assert {r.order_id for r in stream_facts.read_fact(spark, f"{root}/fact").collect()} == {"o1"}
+
+
 def test_month_refresh_reads_only_what_months_need(spark):
     root = scratch_path(spark, "narrow-fact-test")
     row = spark.createDataFrame([("o1", 20.5)], "order_id string, item_gmv double")
