@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from agora.llm.archives import audit_replicas, read_records, write_archives
-from agora.llm.decontaminate import find_passages
+from agora.llm.decontaminate import buckets_of_texts, find_passages, word_buckets
 from agora.llm.lines import dedup_lines
 from agora.llm.mixing import fill_budget, mix_sources
 from agora.llm.pages import main_text, page_texts
@@ -290,3 +290,13 @@ def test_archives_of_both_formats_are_read(spark, tmp_path):
         found = read_records(spark, str(tmp_path / version)).orderBy("offset").collect()
         assert [r.url for r in found] == [f"http://x/{i}" for i in range(4)]
         assert [r.offset for r in found] == [sum(map(len, records[:i])) for i in range(4)]
+
+
+def test_texts_hashed_together_keep_the_buckets_of_each(monkeypatch):
+    # Made-up texts: missing, empty, without words, with long words, with other alphabets.
+    texts = [None, "", "...", " ".join(words(7, 300)), "a" * 33 + " b", "x" * 32, "É ß  z", "B-a. b", None]
+    for size in (1, 40, 1 << 20):
+        monkeypatch.setattr("agora.llm.decontaminate.HASHED_BYTES", size)
+        found = list(buckets_of_texts(texts))
+        assert [f.tolist() for f in found] == [word_buckets(t).tolist() for t in texts]
+    assert list(buckets_of_texts([])) == []
